@@ -19,13 +19,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _trimmed(text: Column | str) -> Column:
+    """The text without leading or trailing ASCII white space (space, tab, LF, VT, FF, CR)."""
+    return F.regexp_replace(_col(text), "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$", "")
+
+
 def parse_descending(text: Column | str) -> Column:
     """``true``/``false`` in any case, surrounding white space ignored.
 
     Unset (null) means descending. Anything else gives null, which rejects the
-    request; ``is_valid_descending`` tells the two nulls apart.
+    request; ``option_error`` tells the two nulls apart.
     """
-    t = F.lower(F.trim(_col(text)))
+    t = F.lower(_trimmed(text))
     return (
         F.when(_col(text).isNull(), F.lit(True))
         .when(t == F.lit("true"), F.lit(True))
@@ -39,7 +44,7 @@ def parse_top_n(text: Column | str) -> Column:
     Unset (null) means unlimited and is returned as -1. Anything else gives
     null, which rejects the request.
     """
-    t = F.trim(_col(text))
+    t = _trimmed(text)
     number = F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("bigint"))
     in_range = number.between(F.lit(INT32_MIN), F.lit(INT32_MAX))
     return (

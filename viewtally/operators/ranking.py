@@ -98,10 +98,21 @@ def keep_top_distinct_per_group(
     ).drop("_dr")
 
 
+def page_order(descending: bool) -> list[Column]:
+    """Report order of pages: by hits, ties by page ascending in either direction."""
+    return [value_order("hits", descending), F.col("page").asc()]
+
+
+def order_pages(totals: DataFrame, descending: bool = True, top_n: int | None = None) -> DataFrame:
+    """``page, hits`` after the top-N cut, globally sorted (range-partitioned) in report order."""
+    kept = keep_top_distinct(totals.select("page", "hits"), "hits", top_n, descending)
+    return kept.orderBy(*page_order(descending))
+
+
 def rank_pages(totals: DataFrame, descending: bool = True, top_n: int | None = None) -> DataFrame:
     """The page report: ``page, hits, pos`` by hits, ties by page ascending, with a top-N cut."""
     kept = keep_top_distinct(totals.select("page", "hits"), "hits", top_n, descending)
-    return with_position(kept, [value_order("hits", descending), F.col("page").asc()])
+    return with_position(kept, page_order(descending))
 
 
 def rank_languages(report: DataFrame, descending: bool = True, top_n: int | None = None) -> DataFrame:
