@@ -51,7 +51,7 @@ def refresh_days(
 
 
 def replay_arrivals(
-    spark: SparkSession, lines: DataFrame, manifest: DataFrame, table: str, files_per_step: int = 4
+    spark: SparkSession, lines: DataFrame, manifest: DataFrame, table: str, files_per_step: int = 8
 ) -> int:
     """Land the manifest's arrived files in arrival order, a few per step; returns the step count.
 
