@@ -27,8 +27,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     undotted.
     """
     keep = [c for c in lines.columns]
-    # The split is computed once in its own projection; later expressions reuse it.
-    split = lines.select(*keep, line_fields("value").alias("_fields"))
+    # The fields are produced by a one-row generator: every later expression
+    # reads them as a column, so the split runs once per line, and no filter
+    # on them is pushed below the generator (where it would repeat the split,
+    # and run before any spreading of a narrow scan).
+    split = lines.select(*keep, F.explode(F.array(line_fields("value"))).alias("_fields"))
     typed = split.select(
         *keep,
         "_fields",

@@ -44,8 +44,8 @@ def hourly_language_hits(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def page_totals_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_page_totals(view_lines(spark, tables_dir), dump_files(spark, tables_dir))
+    return daily_page_totals(view_lines(spark, tables_dir, ["file_path", "value"]), dump_files(spark, tables_dir))
 
 
 def language_hits_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly_language_hits(view_lines(spark, tables_dir), dump_files(spark, tables_dir))
+    return hourly_language_hits(view_lines(spark, tables_dir, ["file_path", "value"]), dump_files(spark, tables_dir))

@@ -87,6 +87,6 @@ def late_file_day_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     from viewtally.sources.tables import dump_files, view_lines
 
     table = fresh_dir(spark, "daily-page-totals")
-    lines = view_lines(spark, tables_dir).select("file_path", "value")
+    lines = view_lines(spark, tables_dir, ["file_path", "value"])
     replay_arrivals(spark, lines, dump_files(spark, tables_dir), table)
     return read_day_table(spark, table)

@@ -22,7 +22,7 @@ from viewtally.sources.tables import view_lines
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return view_lines(spark, tables_dir).select("line_id", "value")
+    return view_lines(spark, tables_dir, ["line_id", "value"])
 
 
 def parsed_views(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def combine_saved_totals(saved: DataFrame) -> DataFrame:
 def save_page_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compute page totals from the lines once, store them, and return the stored table."""
     views = main_projects(
-        parse_page_views(view_lines(spark, tables_dir).select("value"), on_malformed="drop")
+        parse_page_views(view_lines(spark, tables_dir, ["value"]), on_malformed="drop")
     )
     path = fresh_dir(spark, "page-totals")
     save_totals(page_totals(views), path)
@@ -129,5 +129,5 @@ def merge_saved_and_new_totals(spark: SparkSession, tables_dir: str) -> DataFram
     """Seed a store from the saved batches, merge the logged lines into it, and return it."""
     store = fresh_dir(spark, "totals-store")
     seed_store(spark, store, saved_totals(spark, tables_dir))
-    merge_lines(spark, store, view_lines(spark, tables_dir))
+    merge_lines(spark, store, view_lines(spark, tables_dir, ["line_id", "value"]))
     return read_store(spark, store)
