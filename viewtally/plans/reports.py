@@ -128,3 +128,39 @@ def report_limit_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
         counts.append((n, "langs", rank_languages(langs, True, n).count()))
     return spark.createDataFrame(counts, "n int, report string, rows bigint")
 
+
+
+def page_report_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the descending page report as TSV and return its lines read back: ``pos, line``."""
+    from viewtally.operators.ranking import order_pages
+    from viewtally.sinks.reports import write_page_report
+    from viewtally.sources.report_lines import read_report_lines
+    from viewtally.sources.storage import fresh_dir
+
+    path = f"{fresh_dir(spark, 'reports')}/views_sites"
+    write_page_report(order_pages(page_totals_table(spark, tables_dir), descending=True), path)
+    return read_report_lines(spark, path)
+
+
+def language_report_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the descending language report as one TSV file and return its lines: ``pos, line``."""
+    from viewtally.sinks.reports import write_language_report
+    from viewtally.sources.report_lines import read_report_lines
+    from viewtally.sources.storage import fresh_dir
+
+    path = f"{fresh_dir(spark, 'reports')}/views_langs"
+    write_language_report(language_report(spark, tables_dir), path)
+    return read_report_lines(spark, path)
+
+
+def page_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``line_id, lang, title, page``: the page key of every main-project view."""
+    from viewtally.functions.lines import page_key
+
+    views = main_project_views(spark, tables_dir)
+    return views.select("line_id", F.col("project").alias("lang"), "title", page_key("project", "title").alias("page"))
+
+
+def language_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``lang, page_count, hits, avg_hits``: hits per distinct page of each language."""
+    return with_avg_hits(language_totals_table(spark, tables_dir))

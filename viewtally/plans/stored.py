@@ -131,3 +131,8 @@ def merge_saved_and_new_totals(spark: SparkSession, tables_dir: str) -> DataFram
     seed_store(spark, store, saved_totals(spark, tables_dir))
     merge_lines(spark, store, view_lines(spark, tables_dir, ["line_id", "value"]))
     return read_store(spark, store)
+
+
+def saved_page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``page, lang``: the language of every stored page key (its part before the first dot)."""
+    return saved_totals(spark, tables_dir).select("page").distinct().select("page", language_of("page").alias("lang"))
