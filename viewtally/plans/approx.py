@@ -1,8 +1,9 @@
 """Sketch-based companions to the exact reports.
 
-Each runs in one pass with fixed-size state per group: a HyperLogLog++ sketch
-for distinct pages, a quantile summary for the median, both merged
-partially before the shuffle.
+Each runs in one pass with fixed-size state: a HyperLogLog++ sketch per
+language for distinct pages, a quantile summary per language for the median
+(both merged partially before the shuffle), and Misra-Gries summaries per
+task for heavy pages.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.lines import page_key
+from viewtally.operators.heavy import heavy_hitters
 from viewtally.operators.totals import page_totals
 from viewtally.plans.reports import main_project_views
 
@@ -18,8 +20,10 @@ from viewtally.plans.reports import main_project_views
 DISTINCT_RSD = 0.01
 # Rank accuracy of the median summary: rank error at most n / MEDIAN_ACCURACY.
 MEDIAN_ACCURACY = 10_000
-# A heavy page holds at least this share of all positive hits.
+# A heavy page holds at least this share of all hits.
 HEAVY_SHARE = 0.001
+# Counters per heavy-hitter summary: error about total hits / SUMMARY_COUNTERS.
+SUMMARY_COUNTERS = 10_000
 
 
 def estimated_pages_per_language(views: DataFrame) -> DataFrame:
@@ -38,22 +42,15 @@ def median_hits_per_language(totals: DataFrame) -> DataFrame:
     )
 
 
-def heavy_pages(views: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
-    """``page, hits_est``: pages whose total reaches ``share`` of all positive page totals.
+def heavy_pages(views: DataFrame, share: float = HEAVY_SHARE, k: int = SUMMARY_COUNTERS) -> DataFrame:
+    """``page, hits_est``: pages whose total reaches ``share`` of all hits, from one bounded pass.
 
-    Totals come from a partially aggregated, spill-capable hash aggregation,
-    so the estimate is exact; the share threshold is one scalar computed from
-    the same totals.
+    Mergeable Misra-Gries summaries of at most ``k`` counters per task
+    (``viewtally.operators.heavy``); estimates are within about total/k of
+    the exact totals.
     """
-    totals = (
-        views.groupBy("project", "title").agg(F.sum("hits").alias("hits"))
-        .select(page_key("project", "title").alias("page"), "hits")
-        .checkpoint(eager=True)
-    )
-    positive = totals.agg(F.sum(F.when(F.col("hits") > 0, F.col("hits")))).collect()[0][0] or 0
-    return totals.where(F.col("hits") >= F.lit(share * positive)).select(
-        "page", F.col("hits").alias("hits_est")
-    )
+    pages = views.select(page_key("project", "title").alias("page"), "hits")
+    return heavy_hitters(pages, share, k)
 
 
 def approx_distinct_pages_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
