@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from viewtally.operators.parse import main_projects, parse_page_views
 from viewtally.operators.ranking import (
+    keep_top_distinct,
     keep_top_distinct_per_group,
     rank_languages,
     rank_pages,
@@ -121,11 +122,12 @@ def top_pages_per_language(spark: SparkSession, tables_dir: str, n: int = 3) ->
 def report_limit_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``n, report, rows``: row counts of both reports with N = 0 and N = -1, descending."""
     totals = _stored_page_totals(spark, tables_dir)
-    langs = with_avg_hits(language_totals(totals))
+    langs = language_totals(totals).checkpoint(eager=True)
     counts = []
     for n in (0, -1):
-        counts.append((n, "sites", rank_pages(totals, True, n).count()))
-        counts.append((n, "langs", rank_languages(langs, True, n).count()))
+        # A report's row count is the count after the cut; ordering cannot change it.
+        counts.append((n, "sites", keep_top_distinct(totals, "hits", n, True).count()))
+        counts.append((n, "langs", keep_top_distinct(langs, "page_count", n, True).count()))
     return spark.createDataFrame(counts, "n int, report string, rows bigint")
 
 
