@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from viewtally.functions.lines import utc_day
 from viewtally.operators.parse import classify_lines
 from viewtally.sources.logs import read_logs
+from viewtally.sources.storage import path_exists
 from viewtally.sources.tables import file_manifest
 
 TYPED_SCHEMA = "file_path string, hour_start timestamp, project string, title string, hits bigint"
@@ -54,17 +55,15 @@ def ingest_dumps(spark: SparkSession, root: str, manifest: DataFrame, table: str
         .withColumn("day", utc_day("hour_start"))
     )
     rows.write.partitionBy("status", "day").parquet(table)
-    base = table.rstrip("/")
-    typed = spark.read.schema(TYPED_SCHEMA + ", day date").option("basePath", base).parquet(
-        f"{base}/status=ok"
-    ) if _has(spark, f"{base}/status=ok") else spark.createDataFrame([], TYPED_SCHEMA + ", day date")
-    quarantined = spark.read.schema(QUARANTINE_SCHEMA + ", day date").option("basePath", base).parquet(
-        f"{base}/status=quarantined"
-    ) if _has(spark, f"{base}/status=quarantined") else spark.createDataFrame([], QUARANTINE_SCHEMA + ", day date")
-    return Ingested(typed.select(*[c.split()[0] for c in TYPED_SCHEMA.split(", ")]), quarantined)
-
+    typed = _read_part(spark, table, "ok", TYPED_SCHEMA).select("file_path", "hour_start", "project", "title", "hits")
+    quarantined = _read_part(spark, table, "quarantined", QUARANTINE_SCHEMA)
+    return Ingested(typed, quarantined)
 
-def _has(spark: SparkSession, path: str) -> bool:
-    from viewtally.sources.storage import path_exists
 
-    return path_exists(path)
+def _read_part(spark: SparkSession, table: str, status: str, schema: str) -> DataFrame:
+    """One status part of the ingested table, with its ``day`` partition column."""
+    base = table.rstrip("/")
+    path = f"{base}/status={status}"
+    if not path_exists(path):
+        return spark.createDataFrame([], schema + ", day date")
+    return spark.read.schema(schema + ", day date").option("basePath", base).parquet(path)
