@@ -154,3 +154,13 @@ def test_overflowing_int32_and_empty_input(spark, scratch):
     analyze(spark, f"{scratch}/empty", f"{scratch}/out/empty")
     assert raw_lines_in_name_order(f"{scratch}/out/empty_sites") == []
     assert raw_lines_in_name_order(f"{scratch}/out/empty_langs") == []
+
+
+def test_command_line(spark, scratch):
+    from viewtally.__main__ import main
+
+    root = make_tree(scratch)
+    assert main([root, f"{scratch}/cli/views", "--records-num", " 2", "--order-desc", "TRUE"]) == 0
+    assert len(raw_lines_in_name_order(f"{scratch}/cli/views_sites")) == 3
+    assert main([root, f"{scratch}/cli/bad", "--records-num", "ten"]) == 2
+    assert main([root, f"{scratch}/cli/views"]) == 1

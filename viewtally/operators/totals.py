@@ -39,7 +39,3 @@ def with_avg_hits(lang_totals: DataFrame) -> DataFrame:
         "lang", "page_count", "hits", avg_hits("hits", "page_count").alias("avg_hits")
     )
 
-
-def page_totals_from_keys(keyed: DataFrame) -> DataFrame:
-    """``page, hits`` totals from rows already keyed by page."""
-    return keyed.groupBy("page").agg(F.sum("hits").alias("hits"))

@@ -57,11 +57,3 @@ def path_exists(uri: str) -> bool:
     filesystem, path = _filesystem(uri)
     return filesystem.get_file_info(path).type != fs.FileType.NotFound
 
-
-def list_files(uri: str) -> list[str]:
-    """Names of the files directly inside a folder, sorted by name."""
-    from pyarrow import fs
-
-    filesystem, path = _filesystem(uri)
-    infos = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    return sorted(i.base_name for i in infos if i.type == fs.FileType.File)
