@@ -64,6 +64,8 @@ def test_requests_validate_options_and_read_subtrees(spark, scratch):
         assert os.path.isdir(os.path.join(out, "r", f"{prefix}_sites"))
         assert os.path.isdir(os.path.join(out, "r", f"{prefix}_langs"))
     assert not os.path.exists(os.path.join(out, "r", "bad_sites"))
+    stored = sorted(r.run_id for r in spark.read.parquet(os.path.join(out, "rejected_requests")).collect())
+    assert stored == [3, 4]
 
 
 def test_typed_ingest_partitions_by_day_and_quarantines(spark, scratch):

@@ -11,6 +11,7 @@ reports from its folder's totals.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,11 @@ from viewtally.plans.analyze import analyze_totals, report_paths
 from viewtally.sources.logs import read_logs
 from viewtally.sources.storage import checkpoint_root, path_exists
 
+LOG = logging.getLogger("viewtally.requests")
+
+# Page reports up to this many rows are sorted and written by one task.
+SINGLE_TASK_REPORT_ROWS = 1_000_000
+
 REPORT_SCHEMA = "run_id bigint, lang string, page_count bigint, hits bigint, avg_hits double, pos bigint"
 
 
@@ -86,7 +92,10 @@ def totals_per_folder(spark: SparkSession, root: str, dirs: list[str]) -> DataFr
 
 
 def run_requests(spark: SparkSession, root: str, requests: DataFrame, out_root: str) -> RequestRuns:
-    """Run every accepted request over its subtree of ``root``, writing under ``out_root``."""
+    """Run every accepted request over its subtree of ``root``, writing under ``out_root``.
+
+    Rejected requests are logged and appended to ``<out_root>/rejected_requests``.
+    """
     checkpoint_root(spark)
     checked = validate_requests(requests)
     # The request list is a small control table, one row per run asked for.
@@ -96,16 +105,24 @@ def run_requests(spark: SparkSession, root: str, requests: DataFrame, out_root:
         [(r["run_id"], r["error"]) for r in rows if r["error"] is not None], "run_id bigint, error string"
     )
     base = out_root.rstrip("/")
+    for r in rows:
+        if r["error"] is not None:
+            LOG.warning("request %s rejected: %s", r["run_id"], r["error"])
+    rejected.write.mode("append").parquet(f"{base}/rejected_requests")
     for r in accepted:
         for target in report_paths(f"{base}/{r['out_prefix']}"):
             if path_exists(target):
                 raise FileExistsError(f"output path already exists: {target}")
     dirs = [_normal_dir(r["in_dir"]) for r in accepted]
     totals = totals_per_folder(spark, root, dirs).checkpoint(eager=True)
+    # Pages per requested folder, one small row each: small page reports skip the global sort.
+    sizes = {r["in_dir"]: r["pages"] for r in totals.groupBy("in_dir").agg(F.count(F.lit(1)).alias("pages")).collect()}
     reports = []
     for r in accepted:
-        mine = totals.where(F.col("in_dir") == F.lit(_normal_dir(r["in_dir"])))
-        out = analyze_totals(mine, f"{base}/{r['out_prefix']}", r["descending"], r["top_n"])
+        folder = _normal_dir(r["in_dir"])
+        mine = totals.where(F.col("in_dir") == F.lit(folder))
+        small = sizes.get(folder, 0) <= SINGLE_TASK_REPORT_ROWS
+        out = analyze_totals(mine, f"{base}/{r['out_prefix']}", r["descending"], r["top_n"], small)
         reports.append(out.languages.select(F.lit(r["run_id"]).cast("bigint").alias("run_id"), "*"))
     result = spark.createDataFrame([], REPORT_SCHEMA)
     for rep in reports:
