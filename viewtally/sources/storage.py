@@ -40,6 +40,11 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/viewtally/{label}-{uuid.uuid4().hex}"
 
 
+def filesystem_and_path(uri: str):
+    """A pyarrow file system and the path on it for a URI (local, HDFS, S3, GCS...)."""
+    return _filesystem(uri)
+
+
 def _filesystem(uri: str):
     from pyarrow import fs
 
