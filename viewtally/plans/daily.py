@@ -88,5 +88,8 @@ def late_file_day_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     table = fresh_dir(spark, "daily-page-totals")
     lines = view_lines(spark, tables_dir, ["file_path", "value"])
-    replay_arrivals(spark, lines, dump_files(spark, tables_dir), table)
+    manifest = dump_files(spark, tables_dir)
+    # About eight landing steps whatever the number of files.
+    arrived = manifest.where(F.col("arrived_at").isNotNull()).select("file_path").distinct().count()
+    replay_arrivals(spark, lines, manifest, table, files_per_step=max(1, -(-arrived // 8)))
     return read_day_table(spark, table)

@@ -16,18 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.lines import page_key
-from viewtally.operators.ranking import keep_top_distinct, nth_distinct_value, with_position
+from viewtally.operators.ranking import nth_distinct_value, with_position
 from viewtally.streaming.common import read_batches, start, use_rocksdb_state, write_batch_partition
 from viewtally.streaming.totals import PAGE_SCHEMA, read_page_totals, running_page_totals
 
 TOP_SCHEMA = "page string, hits bigint, complete boolean"
 
 
-def _top_of(pages: DataFrame, n: int) -> DataFrame:
-    """The top-N distinct rows of ``page, hits``, flagged ``complete`` when they are all the pages."""
-    kept = keep_top_distinct(pages, "hits", n, descending=True)
-    complete = nth_distinct_value(pages, "hits", n, descending=True) is None
-    return kept.select("page", "hits", F.lit(complete).alias("complete"))
+def _top_of(pages: DataFrame, n: int) -> tuple[DataFrame, int | None, bool]:
+    """The top-N distinct rows of ``page, hits``; also their cut value and whether they are all pages."""
+    cut = nth_distinct_value(pages, "hits", n, descending=True)
+    complete = cut is None
+    kept = pages if complete else pages.where(F.col("hits") >= F.lit(cut))
+    return kept.select("page", "hits", F.lit(complete).alias("complete")), cut, complete
 
 
 def start_top_pages(
@@ -37,28 +38,37 @@ def start_top_pages(
     spark = lines.sparkSession
     use_rocksdb_state(spark)
     totals_table = f"{table.rstrip('/')}_totals"
+    # The previous top's batch, cut value and completeness, kept between batches of
+    # this run; after a restart they are read back from the published table.
+    last: dict = {}
+
+    def previous_top(batch_id: int):
+        if last.get("batch_id") == batch_id - 1:
+            return last["batch_id"], last["cut"], last["complete"]
+        before = read_batches(spark, table, TOP_SCHEMA).where(F.col("batch_id") < batch_id)
+        stats = before.groupBy("batch_id").agg(
+            F.min("hits").alias("cut"), F.bool_and("complete").alias("complete")
+        ).orderBy(F.col("batch_id").desc()).limit(1).collect()
+        if not stats:
+            return None, None, None
+        return stats[0]["batch_id"], stats[0]["cut"], stats[0]["complete"]
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
         write_batch_partition(changed, batch_id, totals_table)
         changed_pages = changed.select(page_key("lang", "title").alias("page"), "hits")
-        before = read_batches(spark, table, TOP_SCHEMA).where(F.col("batch_id") < batch_id)
-        last = before.agg(F.max("batch_id")).collect()[0][0]
-        top = None
-        if last is not None:
-            previous = before.where(F.col("batch_id") == F.lit(last)).select("page", "hits", "complete")
-            stats = previous.agg(F.min("hits").alias("cut"), F.bool_and("complete").alias("complete")).collect()[0]
+        prev_batch, prev_cut, prev_complete = previous_top(batch_id)
+        result = None
+        if prev_batch is not None:
+            previous = read_batches(spark, table, TOP_SCHEMA).where(F.col("batch_id") == F.lit(prev_batch))
             carried = previous.select("page", "hits").join(changed_pages.select("page"), "page", "left_anti")
             candidates = carried.unionByName(changed_pages).checkpoint(eager=True)
-            if stats["complete"]:
-                top = _top_of(candidates, n)
-            else:
-                cut = nth_distinct_value(candidates, "hits", n, descending=True)
-                if cut is not None and stats["cut"] is not None and cut >= stats["cut"]:
-                    top = keep_top_distinct(candidates, "hits", n).select(
-                        "page", "hits", F.lit(False).alias("complete")
-                    )
-        if top is None:
+            top, cut, complete = _top_of(candidates, n)
+            # Exact when the previous top held every page, or when the candidates'
+            # cut is at least the previous cut (all other pages lie below it).
+            if prev_complete or (cut is not None and prev_cut is not None and cut >= prev_cut):
+                result = (top, cut, complete and prev_complete)
+        if result is None:
             everything = read_batches(spark, totals_table, PAGE_SCHEMA).where(F.col("batch_id") <= batch_id)
             pages = (
                 everything.groupBy("lang", "title")
@@ -66,8 +76,10 @@ def start_top_pages(
                 .select(page_key("lang", "title").alias("page"), "hits")
                 .checkpoint(eager=True)
             )
-            top = _top_of(pages, n)
-        write_batch_partition(top, batch_id, table)
+            result = _top_of(pages, n)
+        top, cut, complete = result
+        write_batch_partition(top.select("page", "hits", F.lit(complete).alias("complete")), batch_id, table)
+        last.update(batch_id=batch_id, cut=cut, complete=complete)
         changed.unpersist()
 
     writer = running_page_totals(lines).writeStream.outputMode("update").foreachBatch(publish)
