@@ -28,15 +28,14 @@ def refresh_days(
     (including the new ones). Returns the days rewritten.
     """
     files = file_manifest(landed).withColumn("day", utc_day("hour_start"))
-    # Days touched by the new files: a handful of dates.
-    days = [
-        r["day"]
-        for r in files.where(F.col("file_path").isin(new_files)).select("day").distinct().collect()
-    ]
-    if not days:
+    touched = files.where(F.col("file_path").isin(new_files)).select("day").distinct()
+    # Landed files of the touched days: a few days' worth of paths.
+    listed = files.join(touched, "day", "left_semi").select("file_path", "day").collect()
+    if not listed:
         return []
-    day_files = files.where(F.col("day").isin(days)).select("file_path", "hour_start", "arrived_at")
-    paths = [r["file_path"] for r in day_files.select("file_path").collect()]
+    days = sorted({r["day"] for r in listed if r["day"] is not None})
+    paths = [r["file_path"] for r in listed]
+    day_files = files.where(F.col("file_path").isin(paths)).select("file_path", "hour_start", "arrived_at")
     # The literal path list lets the scan skip row groups of other files.
     day_lines = lines.where(F.col("file_path").isin(paths))
     totals = daily_page_totals(day_lines, day_files)
