@@ -4,7 +4,6 @@ import datetime as dt
 import gzip
 import os
 
-from pyspark.sql import functions as F
 
 from viewtally.plans.daily import read_day_table, refresh_days
 from viewtally.plans.ingest import ingest_dumps

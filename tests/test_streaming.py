@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from viewtally.streaming.common import LINES_SCHEMA, line_stream
 from viewtally.streaming.top_pages import read_top_pages, start_top_pages

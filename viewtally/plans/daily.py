@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.lines import utc_day
 from viewtally.plans.calendar import daily_page_totals
-from viewtally.sources.tables import file_manifest
+from viewtally.sources.storage import fresh_dir, path_exists
+from viewtally.sources.tables import dump_files, file_manifest, view_lines
 
 DAY_TABLE_SCHEMA = "lang string, title string, hits bigint, day date"
 
@@ -73,8 +74,6 @@ def replay_arrivals(
 
 
 def read_day_table(spark: SparkSession, table: str) -> DataFrame:
-    from viewtally.sources.storage import path_exists
-
     if not path_exists(table):
         return spark.createDataFrame([], "day date, lang string, title string, hits bigint")
     return spark.read.schema(DAY_TABLE_SCHEMA).parquet(table).select("day", "lang", "title", "hits")
@@ -82,9 +81,6 @@ def read_day_table(spark: SparkSession, table: str) -> DataFrame:
 
 def late_file_day_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the manifest's arrivals into a fresh per-day table and return its final rows."""
-    from viewtally.sources.storage import fresh_dir
-    from viewtally.sources.tables import dump_files, view_lines
-
     table = fresh_dir(spark, "daily-page-totals")
     lines = view_lines(spark, tables_dir, ["file_path", "value"])
     manifest = dump_files(spark, tables_dir)
