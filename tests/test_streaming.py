@@ -62,3 +62,35 @@ def test_quarantine_keeps_malformed_undotted_lines(spark, scratch):
     run_all(spark, scratch, lambda s, c: start_quarantine(s, table, c))
     got = sorted(r.value for r in spark.read.parquet(table).collect())
     assert got == ["", "en C 1.5"]
+
+
+def test_hourly_rollup_finalises_hours_and_drops_late_files(spark, scratch):
+    import datetime as dt
+
+    from viewtally.streaming.validation import start_hourly_language_hits
+
+    hour = dt.datetime(2026, 10, 1, 10)
+    # Made-up files: (path, hour it counts, lines), landed in this order.
+    files = [
+        ("a", hour, ["en X 1", "en Y 2", "en.m X 9"]),
+        ("b", hour + dt.timedelta(hours=2), ["en X 5"]),
+        ("c", hour, ["en Z 7"]),
+        ("d", hour + dt.timedelta(hours=4), ["de Q 1"]),
+    ]
+    manifest = spark.createDataFrame(
+        [(i, p, h, h) for i, (p, h, _) in enumerate(files)],
+        "file_id long, file_path string, hour_start timestamp, arrived_at timestamp",
+    )
+    landing = os.path.join(scratch, "landing")
+    table = os.path.join(scratch, "hourly")
+    ckpt = os.path.join(scratch, "ckpt")
+    line_id = 0
+    for path, _, values in files:
+        rows = []
+        for n, v in enumerate(values):
+            rows.append((line_id, path, n + 1, v))
+            line_id += 1
+        spark.createDataFrame(rows, LINES_SCHEMA).write.mode("append").parquet(landing)
+        start_hourly_language_hits(line_stream(spark, landing), manifest, table, ckpt, lateness="1 hour").awaitTermination()
+    got = sorted((r.hour_start, r.lang, r.lines, r.hits) for r in spark.read.parquet(table).collect())
+    assert got == [(hour, "en", 2, 3), (hour + dt.timedelta(hours=2), "en", 1, 5)]
