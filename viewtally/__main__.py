@@ -1,6 +1,7 @@
 """Command line: run the whole job on a dump tree.
 
-    spark-submit -m viewtally <in_dir> <out_prefix> [--order-desc TEXT] [--records-num TEXT] [--lenient]
+    python -m viewtally <in_dir> <out_prefix> [--order-desc TEXT] [--records-num TEXT] [--lenient]
+    spark-submit --py-files viewtally.zip viewtally/__main__.py <in_dir> <out_prefix> [...]
 
 Writes ``<out_prefix>_sites`` and ``<out_prefix>_langs``. ``--order-desc`` takes
 ``true``/``false`` (any case, default true) and ``--records-num`` a 32-bit
