@@ -31,7 +31,7 @@ def pages(spark):
     return rows, spark.createDataFrame(rows, "page string, hits long").repartition(13)
 
 
-@pytest.mark.parametrize("n", [None, -1, 0, 1, 2, 3, 10, 57, 100000])
+@pytest.mark.parametrize("n", [None, -1, 0, 1, 2, 3, 10, 57, 1500, 100000])
 @pytest.mark.parametrize("descending", [True, False])
 def test_keep_top_distinct(pages, n, descending):
     rows, df = pages
@@ -60,12 +60,15 @@ def test_position_of_empty_frame(spark):
     assert with_position(df, [F.col("hits").desc()]).collect() == []
 
 
-def test_window_and_cut_agree_per_group(spark, pages):
+@pytest.mark.parametrize("n", [1, 3, 40])
+@pytest.mark.parametrize("threshold", [1000, 2])
+def test_per_group_top_matches_brute_force(spark, pages, monkeypatch, n, threshold):
     rows, df = pages
+    monkeypatch.setattr(ranking, "GROUP_LIMIT_THRESHOLD", threshold)
     grouped = df.withColumn("lang", F.substring("page", 5, 1))
-    got = sorted(tuple(r) for r in keep_top_distinct_per_group(grouped, "lang", "hits", 3).collect())
+    got = sorted(tuple(r) for r in keep_top_distinct_per_group(grouped, "lang", "hits", n).collect())
     want = []
     for lang in {p[4] for p, _ in rows}:
         mine = [(p, v) for p, v in rows if p[4] == lang]
-        want += [(p, v, lang) for p, v in brute_top(mine, 3, True)]
+        want += [(p, v, lang) for p, v in brute_top(mine, n, True)]
     assert got == sorted(want)

@@ -20,9 +20,14 @@ from pyspark.sql import functions as F
 
 from viewtally.sources.storage import checkpoint_root
 
-# Up to this N the cut is found with a bounded top-N heap per task; beyond it,
-# from positions over the sorted distinct values.
-HEAP_CUT_LIMIT = 100_000
+# Up to this N the cut is found with a top-N heap per task, whose final merge
+# sees at most partitions x N values; beyond it, from positions over the
+# sorted distinct values, which no single task has to hold.
+HEAP_CUT_LIMIT = 1_000
+
+# Spark limits each group before the shuffle only for ranks up to this N
+# (spark.sql.optimizer.windowGroupLimitThreshold).
+GROUP_LIMIT_THRESHOLD = 1_000
 
 
 def value_order(column: str, descending: bool) -> Column:
@@ -89,13 +94,26 @@ def keep_top_distinct_per_group(
 ) -> DataFrame:
     """Per ``group``, rows whose ``column`` is among the group's ``n`` top distinct values, ties kept.
 
-    Spark plans ``dense_rank() <= n`` with a partial group limit before the
-    shuffle, so a large group sends only its candidate rows.
+    For small ``n``, Spark plans ``dense_rank() <= n`` with a partial group
+    limit before the shuffle, so a large group sends only its candidate
+    rows. For larger ``n`` the cut of each group is found among the distinct
+    (group, value) pairs and joined back, so no group's rows meet in one task.
     """
+    if n <= 0:
+        return df.where(F.lit(False))
+    if n <= GROUP_LIMIT_THRESHOLD:
+        w = Window.partitionBy(group).orderBy(value_order(column, descending))
+        return df.withColumn("_dr", F.dense_rank().over(w)).where(F.col("_dr") <= F.lit(n)).drop("_dr")
+    pairs = df.select(group, column).where(F.col(column).isNotNull()).distinct()
     w = Window.partitionBy(group).orderBy(value_order(column, descending))
-    return df.where(F.lit(n) > 0).withColumn("_dr", F.dense_rank().over(w)).where(
-        F.col("_dr") <= F.lit(n)
-    ).drop("_dr")
+    cuts = (
+        pairs.withColumn("_dr", F.dense_rank().over(w))
+        .where(F.col("_dr") == F.lit(n))
+        .select(group, F.col(column).alias("_cut"))
+    )
+    joined = df.join(cuts, group, "left")
+    kept = F.col(column) >= F.col("_cut") if descending else F.col(column) <= F.col("_cut")
+    return joined.where(F.col("_cut").isNull() | kept).select(*df.columns)
 
 
 def page_order(descending: bool) -> list[Column]:
