@@ -10,7 +10,7 @@ holding a large share of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.lines import utc_day
@@ -49,3 +49,24 @@ def page_totals_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_hits_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_language_hits(view_lines(spark, tables_dir, ["file_path", "value"]), dump_files(spark, tables_dir))
+
+
+def daily_language_share(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """``day, lang, hits, share``: each language's hits per UTC day and its share of the day's hits.
+
+    Hits are summed per (day, lang) with a partial aggregate; the day totals
+    are a window over those rows, one per language and day.
+    """
+    per_lang = (
+        dated_views(lines, manifest)
+        .groupBy(utc_day("hour_start").alias("day"), F.col("project").alias("lang"))
+        .agg(F.sum("hits").alias("hits"))
+    )
+    day_total = F.sum("hits").over(Window.partitionBy("day"))
+    return per_lang.select(
+        "day", "lang", "hits", (F.col("hits").cast("double") / day_total.cast("double")).alias("share")
+    )
+
+
+def language_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_language_share(view_lines(spark, tables_dir, ["file_path", "value"]), dump_files(spark, tables_dir))
