@@ -164,3 +164,10 @@ def test_command_line(spark, scratch):
     assert len(raw_lines_in_name_order(f"{scratch}/cli/views_sites")) == 3
     assert main([root, f"{scratch}/cli/bad", "--records-num", "ten"]) == 2
     assert main([root, f"{scratch}/cli/views"]) == 1
+
+
+def test_several_roots_in_one_run(spark, scratch):
+    root = make_tree(scratch)
+    out = analyze(spark, [f"{root}/hour-00", f"{root}/day-2"], f"{scratch}/multi/views")
+    assert raw_lines_in_name_order(f"{scratch}/multi/views_langs") == EXPECTED_LANGS
+    assert out.languages.count() == 4
