@@ -85,3 +85,12 @@ def is_hidden_path(path: Column | str) -> Column:
 def utc_day(ts: Column | str) -> Column:
     """The UTC calendar day of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
+
+
+# A namespace prefix: a word of ASCII letters and underscores before the first colon.
+NAMESPACE_PATTERN = "^([A-Za-z][A-Za-z_]*):"
+
+
+def title_namespace(title: Column | str) -> Column:
+    """The namespace of a title (``Talk`` for ``Talk:X``), or ``""`` for the main namespace."""
+    return F.regexp_extract(_col(title), NAMESPACE_PATTERN, 1)

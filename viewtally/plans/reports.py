@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewtally.functions.lines import page_key
+from viewtally.functions.lines import page_key, title_namespace
 from viewtally.operators.parse import main_projects, parse_page_views
 from viewtally.operators.ranking import (
     keep_top_distinct,
@@ -160,3 +160,14 @@ def page_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``lang, page_count, hits, avg_hits``: hits per distinct page of each language."""
     return with_avg_hits(language_totals_table(spark, tables_dir))
+
+
+def namespace_traffic(totals: DataFrame) -> DataFrame:
+    """``lang, namespace, pages, hits`` from page totals: traffic by title namespace per language."""
+    return totals.groupBy("lang", title_namespace("title").alias("namespace")).agg(
+        F.count(F.lit(1)).alias("pages"), F.sum("hits").alias("hits")
+    )
+
+
+def namespace_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return namespace_traffic(page_totals_table(spark, tables_dir))
