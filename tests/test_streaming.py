@@ -94,3 +94,19 @@ def test_hourly_rollup_finalises_hours_and_drops_late_files(spark, scratch):
         start_hourly_language_hits(line_stream(spark, landing), manifest, table, ckpt, lateness="1 hour").awaitTermination()
     got = sorted((r.hour_start, r.lang, r.lines, r.hits) for r in spark.read.parquet(table).collect())
     assert got == [(hour, "en", 2, 3), (hour + dt.timedelta(hours=2), "en", 1, 5)]
+
+
+def test_compacted_totals_read_the_same(spark, scratch):
+    from viewtally.streaming.totals import compact_page_totals
+
+    table = os.path.join(scratch, "totals")
+    run_all(spark, scratch, lambda s, c: start_page_totals(s, table, c, compact_every=2))
+    assert os.path.isdir(table + "_snapshots")
+    want = {("en", "A"): -4, ("en", "B"): 0, ("de", "A"): 4, ("fr", "X"): 9, ("ja", "Y"): 4, ("ja", "Z"): 4}
+    assert {(r.lang, r.title): r.hits for r in read_page_totals(spark, table).collect()} == want
+    as_of_first = {(r.lang, r.title): r.hits for r in read_page_totals(spark, table, upto=0).collect()}
+    assert as_of_first == {("en", "A"): 5, ("en", "B"): 3, ("de", "A"): 2}
+    as_of_second = {(r.lang, r.title): r.hits for r in read_page_totals(spark, table, upto=1).collect()}
+    assert as_of_second == {("en", "A"): 6, ("en", "B"): 0, ("de", "A"): 4, ("fr", "X"): 9}
+    compact_page_totals(spark, table, 1)
+    assert {(r.lang, r.title): r.hits for r in read_page_totals(spark, table).collect()} == want

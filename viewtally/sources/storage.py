@@ -62,3 +62,17 @@ def path_exists(uri: str) -> bool:
     filesystem, path = _filesystem(uri)
     return filesystem.get_file_info(path).type != fs.FileType.NotFound
 
+
+
+def partition_values(uri: str, column: str) -> list[str]:
+    """Values of the ``column=value`` folders directly inside ``uri`` (none if it is missing)."""
+    from pyarrow import fs
+
+    filesystem, path = _filesystem(uri)
+    infos = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    prefix = f"{column}="
+    return sorted(
+        i.base_name[len(prefix):]
+        for i in infos
+        if i.type == fs.FileType.Directory and i.base_name.startswith(prefix)
+    )

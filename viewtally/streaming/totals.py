@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.lines import avg_hits
 from viewtally.operators.parse import main_projects, parse_page_views
+from viewtally.sources.storage import partition_values
 from viewtally.streaming.common import (
     latest_per_key,
     read_batches,
@@ -43,20 +44,54 @@ def running_page_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def start_page_totals(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
-    """Keep page totals current in ``table``, updated after every batch."""
+def start_page_totals(
+    lines: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    compact_every: int = 50,
+):
+    """Keep page totals current in ``table``, updated after every batch.
+
+    Every ``compact_every`` batches the current totals are also written as a
+    snapshot, so readers never go back further than the last snapshot.
+    """
     use_rocksdb_state(lines.sparkSession)
+    spark = lines.sparkSession
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         write_batch_partition(changed, batch_id, table)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compact_page_totals(spark, table, batch_id)
 
     writer = running_page_totals(lines).writeStream.outputMode("update").foreachBatch(publish)
     return start(writer, checkpoint, trigger)
 
 
-def read_page_totals(spark: SparkSession, table: str) -> DataFrame:
-    """``lang, title, hits``: each page's total as of the latest batch that changed it."""
-    return latest_per_key(read_batches(spark, table, PAGE_SCHEMA), ["lang", "title"], ["hits"])
+def _snapshots(table: str) -> str:
+    return f"{table.rstrip('/')}_snapshots"
+
+
+def compact_page_totals(spark: SparkSession, table: str, upto: int) -> None:
+    """Write the totals as of batch ``upto`` as a snapshot (idempotent for the same batch)."""
+    write_batch_partition(read_page_totals(spark, table, upto), upto, _snapshots(table))
+
+
+def read_page_totals(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
+    """``lang, title, hits``: each page's total as of the latest batch (up to ``upto``) that changed it.
+
+    Starts from the newest snapshot at or before ``upto`` and reads only the
+    batch partitions after it.
+    """
+    snapshot_ids = [int(v) for v in partition_values(_snapshots(table), "batch_id")]
+    base_id = max((i for i in snapshot_ids if upto is None or i <= upto), default=None)
+    changes = read_batches(spark, table, PAGE_SCHEMA)
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= F.lit(upto))
+    if base_id is not None:
+        base = read_batches(spark, _snapshots(table), PAGE_SCHEMA).where(F.col("batch_id") == F.lit(base_id))
+        changes = base.unionByName(changes.where(F.col("batch_id") > F.lit(base_id)))
+    return latest_per_key(changes, ["lang", "title"], ["hits"])
 
 
 def running_language_totals(lines: DataFrame) -> DataFrame:
