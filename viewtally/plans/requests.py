@@ -5,7 +5,7 @@ and a top N, the last two as raw text. All requests are validated before any
 log is read; rejected ones are reported and skip. The accepted ones share one
 scan: every requested subtree is read once, each line is tagged with the
 requested folders that contain it, and page totals are computed per folder in
-one aggregation and checkpointed. Each request then ranks and writes its two
+one aggregation and written once as a Parquet table. Each request then ranks and writes its two
 reports from its folder's totals.
 """
 
@@ -22,7 +22,7 @@ from viewtally.functions.options import option_error, parse_descending, parse_to
 from viewtally.operators.parse import main_projects, parse_page_views
 from viewtally.plans.analyze import analyze_totals, report_paths
 from viewtally.sources.logs import read_logs
-from viewtally.sources.storage import checkpoint_root, path_exists
+from viewtally.sources.storage import checkpoint_root, materialize, path_exists
 
 LOG = logging.getLogger("viewtally.requests")
 
@@ -114,7 +114,7 @@ def run_requests(spark: SparkSession, root: str, requests: DataFrame, out_root:
             if path_exists(target):
                 raise FileExistsError(f"output path already exists: {target}")
     dirs = [_normal_dir(r["in_dir"]) for r in accepted]
-    totals = totals_per_folder(spark, root, dirs).checkpoint(eager=True)
+    totals = materialize(totals_per_folder(spark, root, dirs), "folder-page-totals")
     # Pages per requested folder, one small row each: small page reports skip the global sort.
     sizes = {r["in_dir"]: r["pages"] for r in totals.groupBy("in_dir").agg(F.count(F.lit(1)).alias("pages")).collect()}
     reports = []

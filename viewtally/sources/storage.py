@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from urllib.parse import urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -76,3 +76,15 @@ def partition_values(uri: str, column: str) -> list[str]:
         for i in infos
         if i.type == fs.FileType.Directory and i.base_name.startswith(prefix)
     )
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
+
+    Cuts the lineage like a checkpoint, but stores the rows compressed and
+    columnar, so later readers prune columns (a language total reads only
+    ``lang`` and ``hits`` of the page totals).
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
