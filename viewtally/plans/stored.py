@@ -16,7 +16,7 @@ from viewtally.operators.parse import main_projects, parse_page_views
 from viewtally.operators.ranking import rank_languages, rank_pages
 from viewtally.operators.totals import language_totals, page_totals, with_avg_hits
 from viewtally.sources import commits
-from viewtally.sources.storage import fresh_dir
+from viewtally.sources.storage import fresh_dir, materialize
 from viewtally.sources.tables import saved_totals, view_lines
 
 STORE_SCHEMA = "page string, hits bigint, batches bigint, in_logs boolean"
@@ -105,7 +105,7 @@ def merge_lines(spark: SparkSession, store: str, lines: DataFrame) -> int | None
     latest = commits.latest_version(spark, store)
     version = -1 if latest is None else latest[0]
     merged_ids = commits.read_part_history(spark, store, "ledger", LEDGER_SCHEMA).select("line_id")
-    fresh = lines.select("line_id", "value").join(merged_ids, "line_id", "left_anti").checkpoint(eager=True)
+    fresh = materialize(lines.select("line_id", "value").join(merged_ids, "line_id", "left_anti"), "merge-lines")
     if fresh.isEmpty():
         return None
     new = page_totals(main_projects(parse_page_views(fresh, on_malformed="drop")))
