@@ -171,3 +171,20 @@ def test_several_roots_in_one_run(spark, scratch):
     out = analyze(spark, [f"{root}/hour-00", f"{root}/day-2"], f"{scratch}/multi/views")
     assert raw_lines_in_name_order(f"{scratch}/multi/views_langs") == EXPECTED_LANGS
     assert out.languages.count() == 4
+
+
+@pytest.mark.parametrize("descending", [True, False])
+def test_single_task_page_report_keeps_the_order(spark, scratch, descending):
+    from viewtally.operators.parse import main_projects, parse_page_views
+    from viewtally.operators.totals import page_totals
+    from viewtally.plans.analyze import analyze_totals
+
+    root = make_tree(scratch)
+    totals = page_totals(main_projects(parse_page_views(read_logs(spark, root), "drop"))).repartition(5)
+    analyze_totals(totals, f"{scratch}/one/views", descending, None, single_file_pages=True)
+    parts = [n for n in os.listdir(f"{scratch}/one/views_sites") if n.startswith("part-")]
+    assert len(parts) == 1
+    want = EXPECTED_PAGES if descending else sorted(
+        EXPECTED_PAGES, key=lambda line: (int(line.split("\t")[1]), line.split("\t")[0])
+    )
+    assert raw_lines_in_name_order(f"{scratch}/one/views_sites") == want
