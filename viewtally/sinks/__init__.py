@@ -1,0 +1 @@
+"""Report writers: headerless, unquoted tab-separated page and language reports."""
