@@ -108,23 +108,40 @@ def running_language_totals(lines: DataFrame) -> DataFrame:
 def start_language_report(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
     """Publish the full language report after every batch to ``table`` (partition per batch).
 
-    The per-language changes of each batch go to ``<table>_changes``; the
-    published report of batch N is the latest row of every language up to N,
-    one row per language, so it stays small.
+    The report of batch N is the report of the previous batch with the
+    languages that batch N changed replaced by their new totals, so each
+    batch reads one small report (one row per language), whatever the age of
+    the stream. The per-language changes also go to ``<table>_changes``.
     """
     spark = lines.sparkSession
     use_rocksdb_state(spark)
     changes = f"{table.rstrip('/')}_changes"
+    report_schema = LANG_SCHEMA + ", avg_hits double"
+    # The batch of the last published report in this run; read back after a restart.
+    last: dict = {}
+
+    def previous_batch(batch_id: int):
+        if last.get("batch_id") == batch_id - 1:
+            return last["batch_id"]
+        before = read_batches(spark, table, report_schema).where(F.col("batch_id") < batch_id)
+        return before.agg(F.max("batch_id")).collect()[0][0]
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         write_batch_partition(changed, batch_id, changes)
-        upto = read_batches(spark, changes, LANG_SCHEMA).where(F.col("batch_id") <= batch_id)
-        report = latest_per_key(upto, ["lang"], ["page_count", "hits"])
-        write_batch_partition(
-            report.select("lang", "page_count", "hits", avg_hits("hits", "page_count").alias("avg_hits")),
-            batch_id,
-            table,
+        # Read the batch's changes back rather than evaluate the stateful plan twice.
+        current = (
+            read_batches(spark, changes, LANG_SCHEMA)
+            .where(F.col("batch_id") == F.lit(batch_id))
+            .select("lang", "page_count", "hits")
         )
+        prev = previous_batch(batch_id)
+        if prev is not None:
+            base = read_batches(spark, table, report_schema).where(F.col("batch_id") == F.lit(prev))
+            kept = base.select("lang", "page_count", "hits").join(current.select("lang"), "lang", "left_anti")
+            current = kept.unionByName(current)
+        report = current.select("lang", "page_count", "hits", avg_hits("hits", "page_count").alias("avg_hits"))
+        write_batch_partition(report, batch_id, table)
+        last["batch_id"] = batch_id
 
     writer = running_language_totals(lines).writeStream.outputMode("update").foreachBatch(publish)
     return start(writer, checkpoint, trigger)
