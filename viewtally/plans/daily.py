@@ -74,7 +74,7 @@ def replay_arrivals(
 
 
 def read_day_table(spark: SparkSession, table: str) -> DataFrame:
-    if not path_exists(table):
+    if not path_exists(spark, table):
         return spark.createDataFrame([], "day date, lang string, title string, hits bigint")
     return spark.read.schema(DAY_TABLE_SCHEMA).parquet(table).select("day", "lang", "title", "hits")
 

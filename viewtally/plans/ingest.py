@@ -64,6 +64,6 @@ def _read_part(spark: SparkSession, table: str, status: str, schema: str) -> Dat
     """One status part of the ingested table, with its ``day`` partition column."""
     base = table.rstrip("/")
     path = f"{base}/status={status}"
-    if not path_exists(path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema + ", day date")
     return spark.read.schema(schema + ", day date").option("basePath", base).parquet(path)

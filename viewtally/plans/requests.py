@@ -56,7 +56,7 @@ def _normal_dir(in_dir: str) -> str:
     return in_dir.strip("/")
 
 
-def _read_roots(root: str, dirs: list[str]) -> list[str]:
+def _read_roots(spark: SparkSession, root: str, dirs: list[str]) -> list[str]:
     """Requested folders that exist, leaving out any folder inside another requested one."""
     chosen = []
     for d in sorted(set(dirs), key=lambda x: (x.count("/"), x)):
@@ -64,13 +64,13 @@ def _read_roots(root: str, dirs: list[str]) -> list[str]:
             continue
         chosen.append(d)
     base = root.rstrip("/")
-    return [d for d in chosen if path_exists(f"{base}/{d}" if d else base)]
+    return [d for d in chosen if path_exists(spark, f"{base}/{d}" if d else base)]
 
 
 def totals_per_folder(spark: SparkSession, root: str, dirs: list[str]) -> DataFrame:
     """``in_dir, lang, title, page, hits``: page totals of each requested folder, from one scan."""
     base = root.rstrip("/")
-    roots = _read_roots(root, dirs)
+    roots = _read_roots(spark, root, dirs)
     if not roots:
         return spark.createDataFrame([], "in_dir string, lang string, title string, page string, hits bigint")
     lines = None
@@ -111,7 +111,7 @@ def run_requests(spark: SparkSession, root: str, requests: DataFrame, out_root:
     rejected.write.mode("append").parquet(f"{base}/rejected_requests")
     for r in accepted:
         for target in report_paths(f"{base}/{r['out_prefix']}"):
-            if path_exists(target):
+            if path_exists(spark, target):
                 raise FileExistsError(f"output path already exists: {target}")
     dirs = [_normal_dir(r["in_dir"]) for r in accepted]
     totals = materialize(totals_per_folder(spark, root, dirs), "folder-page-totals")

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,42 +39,64 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/viewtally/{label}-{uuid.uuid4().hex}"
 
 
-def filesystem_and_path(uri: str):
-    """A pyarrow file system and the path on it for a URI (local, HDFS, S3, GCS...)."""
-    return _filesystem(uri)
+def _filesystem(spark: SparkSession, uri: str):
+    """The Hadoop file system that Spark itself uses for ``uri``, and the path on it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def _filesystem(uri: str):
-    from pyarrow import fs
+def path_exists(spark: SparkSession, uri: str) -> bool:
+    """Whether a file or folder exists at ``uri``, on any file system Spark can reach."""
+    filesystem, path = _filesystem(spark, uri)
+    return filesystem.exists(path)
 
-    parsed = urlparse(uri)
-    if parsed.scheme in ("", "file"):
-        return fs.LocalFileSystem(), parsed.path if parsed.scheme else uri
-    filesystem, path = fs.FileSystem.from_uri(uri)
-    return filesystem, path
 
+def partition_values(spark: SparkSession, uri: str, column: str) -> list[str]:
+    """Values of the ``column=value`` folders directly inside ``uri`` (none if it is missing)."""
+    filesystem, path = _filesystem(spark, uri)
+    if not filesystem.exists(path):
+        return []
+    prefix = f"{column}="
+    names = [s.getPath().getName() for s in filesystem.listStatus(path) if s.isDirectory()]
+    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
 
-def path_exists(uri: str) -> bool:
-    """Whether a file or folder exists at ``uri`` (local, HDFS, S3, GCS...)."""
-    from pyarrow import fs
 
-    filesystem, path = _filesystem(uri)
-    return filesystem.get_file_info(path).type != fs.FileType.NotFound
+def read_range(spark: SparkSession, uri: str, offset: int, length: int) -> bytes:
+    """``length`` bytes of one file from ``offset`` on, without reading the rest."""
+    filesystem, path = _filesystem(spark, uri)
+    stream = filesystem.open(path)
+    try:
+        stream.seek(offset)
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream, length))
+    finally:
+        stream.close()
 
 
+class Workspace:
+    """Intermediate tables of one run, in a folder of their own that goes when the run ends.
 
-def partition_values(uri: str, column: str) -> list[str]:
-    """Values of the ``column=value`` folders directly inside ``uri`` (none if it is missing)."""
-    from pyarrow import fs
+    Use it as a context manager, and take results out with ``checkpoint()`` or
+    by writing them before it closes::
 
-    filesystem, path = _filesystem(uri)
-    infos = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    prefix = f"{column}="
-    return sorted(
-        i.base_name[len(prefix):]
-        for i in infos
-        if i.type == fs.FileType.Directory and i.base_name.startswith(prefix)
-    )
+        with Workspace(spark, "totals") as work:
+            totals = work.table(expensive, "pages")
+            result = totals.groupBy("lang").count().checkpoint()
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self.path = spark, fresh_dir(spark, label)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        filesystem, path = _filesystem(self.spark, self.path)
+        filesystem.delete(path, True)
+
+    def table(self, df: DataFrame, name: str, **options) -> DataFrame:
+        """Write ``df`` as a Parquet table of this run and read it back."""
+        df.write.options(**options).parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

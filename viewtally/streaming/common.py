@@ -55,7 +55,7 @@ def write_batch_partition(df: DataFrame, batch_id: int, table: str) -> None:
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All batch partitions of a ``foreachBatch`` table, with ``batch_id``; empty if none yet."""
     full = schema + ", batch_id bigint"
-    if not path_exists(table):
+    if not path_exists(spark, table):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(table)
 

@@ -83,7 +83,7 @@ def read_page_totals(spark: SparkSession, table: str, upto: int | None = None) -
     Starts from the newest snapshot at or before ``upto`` and reads only the
     batch partitions after it.
     """
-    snapshot_ids = [int(v) for v in partition_values(_snapshots(table), "batch_id")]
+    snapshot_ids = [int(v) for v in partition_values(spark, _snapshots(table), "batch_id")]
     base_id = max((i for i in snapshot_ids if upto is None or i <= upto), default=None)
     changes = read_batches(spark, table, PAGE_SCHEMA)
     if upto is not None:
