@@ -1,11 +1,11 @@
 """Near-duplicate documents by MinHash, with odd sketches to screen candidates.
 
-A document is the set of its shingles (runs of consecutive words). Its MinHash
-samples serve twice: bands of them find candidates, and all of them, folded
-into a bitmap that keeps each bit's parity, tell similar sets apart. The
-number of bits in which two such bitmaps differ estimates the distance of the
-sets, and it is most precise where similarity is high. Candidates that pass
-are then confirmed on their full sets.
+A document is the set of its shingles (runs of consecutive words). Bands of
+MinHash values find candidates. A second family of MinHash samples, the least
+shingle of each of BINS ranges of hashes, is folded into a bitmap that keeps
+the parity of each bit. The number of bits in which two such bitmaps differ
+estimates how many samples the sets do not share, most precisely where they
+are alike. Candidates that pass are then confirmed on their full sets.
 
 Documents with equal sets are represented by one of them. Within a band's
 bucket, every member is first compared with the bucket's first document only.
@@ -37,9 +37,10 @@ from viewtally.sources.tables import read_table
 SHINGLE_WORDS = 5
 PERCENT = 80
 BANDS, ROWS = 30, 5
-SKETCH_BITS = 512
-#: How far below the wanted similarity an estimate may lie: over four standard errors.
-MARGIN = 0.16
+BINS = 1024
+SKETCH_BITS = 2048
+#: How far below the wanted similarity an estimate may lie, and bits allowed on top for small sets.
+MARGIN, SLACK = 0.06, 4
 SIGNATURE = "doc_id bigint, n_shingles bigint, set_key array<bigint>, bands array<bigint>, sketch array<bigint>"
 
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -60,22 +61,37 @@ def shingle_sets(texts: Texts, words_each: int) -> tuple[np.ndarray, np.ndarray]
     return shingles[fresh], np.searchsorted(owner[fresh], np.arange(len(texts) + 1))
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Fold each row of samples into SKETCH_BITS bits that keep the parity of what fell on them."""
-    numbered = mix(samples + np.arange(samples.shape[1], dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    bit = numbered % np.uint64(SKETCH_BITS)
-    flag = np.uint64(1) << (bit & np.uint64(63))
-    parts = [
-        np.bitwise_xor.reduce(np.where(bit >> np.uint64(6) == w, flag, np.uint64(0)), axis=1)
-        for w in range(SKETCH_BITS // 64)
-    ]
-    return np.stack(parts, axis=1)
+def odd_sketches(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per text, SKETCH_BITS bits in 64-bit words: the parity of the samples that fall on each.
 
-
-def most_differing_bits(similarity: float) -> int:
-    """How many bits of two sketches differ on average at a given similarity."""
-    odd = 2 * BANDS * ROWS * (1 - similarity)
-    return round(SKETCH_BITS * (1 - (1 - 2 / SKETCH_BITS) ** odd) / 2)
+    Each text's shingles are in order, so the first of each range of hashes is its least.
+    """
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    bin_ = owner * BINS + (shingles // np.uint64(2**64 // BINS)).astype(np.int64)
+    least = np.append(True, bin_[1:] != bin_[:-1])[: len(shingles)]
+    bit = mix(shingles[least]) % np.uint64(SKETCH_BITS)
+    word = owner[least] * (SKETCH_BITS // 64) + (bit // np.uint64(64)).astype(np.int64)
+    order = np.argsort(word, kind="stable")
+    word, flag = word[order], (np.uint64(1) << (bit % np.uint64(64)))[order]
+    first = np.flatnonzero(np.append(True, word[1:] != word[:-1])[: len(word)])
+    out = np.zeros((len(bounds) - 1) * (SKETCH_BITS // 64), dtype=np.uint64)
+    if len(first):
+        out[word[first]] = np.bitwise_xor.reduceat(flag, first)
+    return out.reshape(-1, SKETCH_BITS // 64)
+
+
+def may_be_alike(one: str, other: str, similarity: float) -> Column:
+    """Whether the sketches in structs ``one`` and ``other`` differ in no more bits than sets that alike would."""
+    differ = sum(
+        F.bit_count(F.col(f"{one}.bits")[i].bitwiseXOR(F.col(f"{other}.bits")[i])) for i in range(SKETCH_BITS // 64)
+    )
+
+    def samples(size: Column) -> Column:
+        return BINS * (1 - F.exp(-size / BINS))
+
+    sizes = F.col(f"{one}.size"), F.col(f"{other}.size")
+    unshared = samples(sizes[0]) + samples(sizes[1]) - 2 * similarity * samples((sizes[0] + sizes[1]) / (1 + similarity))
+    return differ <= SLACK + SKETCH_BITS / 2 * (1 - F.pow(F.lit(1 - 2 / SKETCH_BITS), unshared))
 
 
 def signatures(documents: DataFrame, words_each: int) -> DataFrame:
@@ -103,9 +119,10 @@ def signatures(documents: DataFrame, words_each: int) -> DataFrame:
                     ends = np.cumsum(np.where(sizes > 0, values.shape[1], 0))
                     return list_column(values.reshape(-1).view(np.int64), np.append(0, ends))
 
-                columns = [batch.column("doc_id")[texts.rows], pa.array(sizes), lists(keys), lists(bands)]
+                sketches = lists(odd_sketches(shingles, bounds)[some])
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, lists(odd_sketch(samples))], ["doc_id", "n_shingles", "set_key", "bands", "sketch"]
+                    [batch.column("doc_id")[texts.rows], pa.array(sizes), lists(keys), lists(bands), sketches],
+                    ["doc_id", "n_shingles", "set_key", "bands", "sketch"],
                 )
 
     rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
@@ -126,10 +143,6 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, words_each: int) -> Data
     return rows.mapInArrow(sets, "doc_id bigint, shingles array<bigint>").dropDuplicates(["doc_id"])
 
 
-def _differing_bits(one: str, other: str) -> Column:
-    return sum(F.bit_count(F.col(one)[i].bitwiseXOR(F.col(other)[i])) for i in range(SKETCH_BITS // 64))
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are at least ``percent`` % alike."""
     one = sets.select(F.col("doc_id").alias("node"), F.col("shingles").alias("left"))
@@ -154,28 +167,39 @@ def near_copy_groups(documents: DataFrame, words_each: int = SHINGLE_WORDS, perc
         banded = distinct.select("doc_id", F.explode("bands").alias("band"))
         shared = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("members"))
         members = banded.join(shared.where("members > 1").drop("members"), "band")
-        members = work.table(members.join(signed.select("doc_id", "sketch"), "doc_id"), "members")
+        sketch = F.struct(F.col("sketch").alias("bits"), F.col("n_shingles").alias("size"), "bands").alias("sketch")
+        members = work.table(members.join(signed.select("doc_id", sketch), "doc_id"), "members")
         sets = work.table(_full_sets(documents, members.select("doc_id").distinct(), words_each), "sets")
 
+        likeness = percent / 100 - MARGIN
         sketches = members.select("doc_id", "sketch").dropDuplicates(["doc_id"])
         leaders = sketches.select(F.col("doc_id").alias("leader"), F.col("sketch").alias("leader_sketch"))
-        near = most_differing_bits(percent / 100 - MARGIN)
         to_leader = members.where("doc_id <> leader").dropDuplicates(["doc_id", "leader"]).join(leaders, "leader")
-        to_leader = to_leader.where(_differing_bits("sketch", "leader_sketch") <= near)
-        links = work.table(_confirmed(to_leader.select(F.col("doc_id").alias("node"), F.col("leader").alias("other")), sets, percent), "links")
+        to_leader = to_leader.where(may_be_alike("sketch", "leader_sketch", likeness))
+        to_leader = to_leader.select(F.col("doc_id").alias("node"), F.col("leader").alias("other"))
+        links = work.table(_confirmed(to_leader, sets, percent), "links")
         groups = connected_components(links, work, "first")
 
-        def grouped(column: str, name: str) -> DataFrame:
-            known = groups.select(F.col("node").alias(column), F.col("component").alias("_found"))
-            return members.join(known, column, "left").withColumn(name, F.coalesce("_found", column)).drop("_found")
-
-        leading = groups.select(F.col("node").alias("leader"), F.col("component").alias("leader_group"))
-        placed = grouped("doc_id", "own_group").join(leading, "leader", "left")
-        placed = work.table(placed.withColumn("leader_group", F.coalesce("leader_group", "leader")), "placed")
-        apart = placed.where("own_group <> leader_group").select("band", F.col("doc_id").alias("node"), F.col("sketch").alias("node_sketch"), F.col("own_group").alias("node_group"))
-        across = apart.join(placed, "band").where(F.col("own_group") != F.col("node_group"))
-        across = across.where(_differing_bits("sketch", "node_sketch") <= near)
-        pairs = across.select(F.greatest("node", "doc_id").alias("node"), F.least("node", "doc_id").alias("other")).distinct()
+        of_node = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("own_group"))
+        of_leader = groups.select(F.col("node").alias("leader"), F.col("component").alias("leader_group"))
+        placed = members.join(of_node, "doc_id", "left").join(of_leader, "leader", "left").select(
+            "band", "doc_id", "sketch",
+            F.coalesce("own_group", "doc_id").alias("own_group"),
+            F.coalesce("leader_group", "leader").alias("leader_group"),
+        )
+        placed = work.table(placed.withColumn("outside", F.col("own_group") != F.col("leader_group")), "placed")
+        outside = placed.where("outside").select(
+            "band", F.col("doc_id").alias("node"), F.col("sketch").alias("node_sketch"), F.col("own_group").alias("node_group")
+        )
+        # Each pair once: of two outsiders by id, and of several shared bands in the first.
+        shared_band = F.array_min(F.array_intersect("sketch.bands", "node_sketch.bands"))
+        across = outside.join(placed, "band").where(
+            (F.col("own_group") != F.col("node_group"))
+            & (~F.col("outside") | (F.col("node") > F.col("doc_id")))
+            & may_be_alike("sketch", "node_sketch", likeness)
+            & (shared_band == F.col("band"))
+        )
+        pairs = across.select("node", F.col("doc_id").alias("other")).distinct()
         links = links.unionAll(_confirmed(pairs, sets, percent))
         groups = connected_components(links, work, "second")
 
