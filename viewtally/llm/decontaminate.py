@@ -204,6 +204,14 @@ def contamination(index: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
+def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that repeat no benchmark passage, with all their columns."""
+    with Workspace(documents.sparkSession, "word-index") as work:
+        index = work.table(build_index(documents.select("doc_id", "text")), "segments", compression="zstd")
+        found = find_passages(index, benchmark).select("doc_id").distinct().checkpoint()
+    return documents.join(found, "doc_id", "left_anti").select(documents.columns)
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats the benchmark, and which items: the table a cleaning run reviews."""
     with Workspace(spark, "word-index") as work:
