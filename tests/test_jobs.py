@@ -87,15 +87,15 @@ def test_day_rewrite_touches_only_landed_days(spark, scratch):
     )
     table = os.path.join(scratch, "daily")
     first = ["2026/10-02/c-n0001.gz"]
-    refresh_days(lines, manifest(spark, first), first, table)
+    refresh_days(lines, manifest(spark, first), manifest(spark, first), table)
     day2 = os.path.join(table, "day=2026-10-02")
     before = {n: os.path.getmtime(os.path.join(day2, n)) for n in os.listdir(day2)}
     landed = first + ["2026/10-01/a-n0001.gz"]
-    assert refresh_days(lines, manifest(spark, landed), ["2026/10-01/a-n0001.gz"], table) == [dt.date(2026, 10, 1)]
+    assert refresh_days(lines, manifest(spark, landed), manifest(spark, landed[1:]), table) == [dt.date(2026, 10, 1)]
     after = {n: os.path.getmtime(os.path.join(day2, n)) for n in os.listdir(day2)}
     assert before == after
     landed = landed + ["2026/10-01/b-n0002"]
-    refresh_days(lines, manifest(spark, landed), ["2026/10-01/b-n0002"], table)
+    refresh_days(lines, manifest(spark, landed), manifest(spark, landed[2:]), table)
     rows = {(str(r.day), r.lang, r.title): r.hits for r in read_day_table(spark, table).collect()}
     assert rows[("2026-10-01", "en", "A")] == 5
     assert rows[("2026-10-02", "en", "A")] == 1

@@ -26,12 +26,17 @@ def test_merge_is_idempotent(spark, scratch):
         [("en.A", 5, 1), ("en.A", 5, 1), ("en.A", 2, 2), ("de.B", 1, 2)], "page string, hits long, batch_id long"
     )
     seed_store(spark, store, saved)
-    lines = spark.createDataFrame([(1, "en A 10"), (2, "fr C 1"), (3, "bad")], "line_id long, value string")
+    lines = spark.createDataFrame(
+        [("f", 1, "en A 10"), ("f", 2, "fr C 1"), ("g", 1, "bad")], "file_path string, line_no long, value string"
+    )
     assert merge_lines(spark, store, lines) == 1
     first = sorted(tuple(r) for r in read_store(spark, store).collect())
     assert first == [("de.B", 1, 1, False), ("en.A", 17, 2, True), ("fr.C", 1, 0, True)]
     assert merge_lines(spark, store, lines) is None
     assert sorted(tuple(r) for r in read_store(spark, store).collect()) == first
+    grown = lines.unionAll(spark.createDataFrame([("f", 3, "en A 1")], lines.schema))
+    assert merge_lines(spark, store, grown) == 2
+    assert ("en.A", 18, 2, True) in [tuple(r) for r in read_store(spark, store).collect()]
 
 
 def test_incremental_ingest_survives_stops(spark, scratch):

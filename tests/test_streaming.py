@@ -77,15 +77,17 @@ def test_hourly_rollup_finalises_hours_and_drops_late_files(spark, scratch):
         ("c", hour, ["en Z 7"]),
         ("d", hour + dt.timedelta(hours=4), ["de Q 1"]),
     ]
-    manifest = spark.createDataFrame(
-        [(i, p, h, h) for i, (p, h, _) in enumerate(files)],
-        "file_id long, file_path string, hour_start timestamp, arrived_at timestamp",
-    )
+    manifest_schema = "file_id long, file_path string, hour_start timestamp, arrived_at timestamp"
+    listed = os.path.join(scratch, "manifest")
     landing = os.path.join(scratch, "landing")
     table = os.path.join(scratch, "hourly")
     ckpt = os.path.join(scratch, "ckpt")
     line_id = 0
-    for path, _, values in files:
+    for number, (path, counted, values) in enumerate(files):
+        # Each file is listed as it lands, and listed twice.
+        entry = [(number, path, counted, counted)] * 2
+        spark.createDataFrame(entry, manifest_schema).write.mode("append").parquet(listed)
+        manifest = spark.readStream.schema(manifest_schema).parquet(listed)
         rows = []
         for n, v in enumerate(values):
             rows.append((line_id, path, n + 1, v))

@@ -173,18 +173,43 @@ def test_several_roots_in_one_run(spark, scratch):
     assert out.languages.count() == 4
 
 
-@pytest.mark.parametrize("descending", [True, False])
-def test_single_task_page_report_keeps_the_order(spark, scratch, descending):
-    from viewtally.operators.parse import main_projects, parse_page_views
-    from viewtally.operators.totals import page_totals
-    from viewtally.plans.analyze import analyze_totals
+def test_a_run_leaves_no_intermediate_tables(spark, scratch):
+    from viewtally.sources.storage import checkpoint_root
+
+    kept = checkpoint_root(spark).removeprefix("file:") + "/viewtally"
+    before = set(os.listdir(kept)) if os.path.isdir(kept) else set()
+    out = analyze(spark, make_tree(scratch), f"{scratch}/out/views")
+    assert set(os.listdir(kept)) == before
+    assert out.pages.count() == 8 and out.languages.count() == 4
+
+
+def test_lines_and_file_names_read_back_exactly(spark, scratch):
+    os.makedirs(f"{scratch}/logs")
+    with open(f"{scratch}/logs/a+b c%41", "wb") as f:
+        f.write(b"en\rB 2 3\nen C 1 1\r\n")
+    rows = read_logs(spark, f"{scratch}/logs", with_file=True).collect()
+    assert sorted(tuple(r) for r in rows) == [("a+b c%41", "en\rB 2 3"), ("a+b c%41", "en C 1 1\r")]
+
+
+def test_runs_on_a_file_system_only_spark_resolves(spark, scratch):
+    make_tree(scratch)
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.dumps.link./in", f"file://{scratch}")
+    out = analyze(spark, "viewfs://dumps/in/logs", "viewfs://dumps/in/out/views")
+    assert out.languages.count() == 4
+    assert raw_lines_in_name_order(f"{scratch}/out/views_sites") == EXPECTED_PAGES
+
+
+def test_requests_for_hidden_folders_report_nothing(spark, scratch):
+    from viewtally.plans.requests import run_requests
 
     root = make_tree(scratch)
-    totals = page_totals(main_projects(parse_page_views(read_logs(spark, root), "drop"))).repartition(5)
-    analyze_totals(totals, f"{scratch}/one/views", descending, None, single_file_pages=True)
-    parts = [n for n in os.listdir(f"{scratch}/one/views_sites") if n.startswith("part-")]
-    assert len(parts) == 1
-    want = EXPECTED_PAGES if descending else sorted(
-        EXPECTED_PAGES, key=lambda line: (int(line.split("\t")[1]), line.split("\t")[0])
+    os.makedirs(f"{root}/_staging")
+    with open(f"{root}/_staging/hour-05", "w") as f:
+        f.write("en Hidden 99 100\n")
+    asked = spark.createDataFrame(
+        [(1, "_staging", "hidden", None, None), (2, "day-2", "day", None, None)],
+        "run_id long, in_dir string, out_prefix string, order_desc string, records_num string",
     )
-    assert raw_lines_in_name_order(f"{scratch}/one/views_sites") == want
+    got = run_requests(spark, root, asked, f"{scratch}/reports").reports.collect()
+    assert {(r.run_id, r.lang, r.hits) for r in got} == {(2, "en", 3), (2, "de", 0), (2, "fr", 2)}

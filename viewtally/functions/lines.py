@@ -87,8 +87,15 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
 
 
-# A namespace prefix: a word of ASCII letters and underscores before the first colon.
-NAMESPACE_PATTERN = "^([A-Za-z][A-Za-z_]*):"
+# English names of MediaWiki's namespaces, as they stand before the first colon of a title.
+NAMESPACES = [
+    "Media", "Special", "Talk", "User", "User_talk", "Project",
+    "Project_talk", "Wikipedia", "Wikipedia_talk", "File", "File_talk", "Image",
+    "Image_talk", "MediaWiki", "MediaWiki_talk", "Template", "Template_talk", "Help",
+    "Help_talk", "Category", "Category_talk", "Portal", "Portal_talk", "Draft",
+    "Draft_talk", "Module", "Module_talk",
+]
+NAMESPACE_PATTERN = f"^({'|'.join(NAMESPACES)}):"
 
 
 def title_namespace(title: Column | str) -> Column:

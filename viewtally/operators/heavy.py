@@ -22,6 +22,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtally.operators.ranking import with_position
+
 # The summary functions run in Python workers; ship them by value so the
 # workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,9 +81,9 @@ def misra_gries(pages: DataFrame, k: int) -> tuple[DataFrame, int]:
     lowered = None
     for kind in ("positive", "negative"):
         mine = merged.where(F.col("kind") == kind)
-        # The (k+1)-th largest merged counter: a top-(k+1) heap per task.
-        cut_rows = mine.orderBy(F.col("weight").desc()).offset(k).limit(1).select("weight").collect()
-        cut = cut_rows[0][0] if cut_rows else 0
+        # The (k+1)-th largest merged counter, by position in the sorted counters.
+        placed = with_position(mine.select("weight"), [F.col("weight").desc()])
+        cut = placed.where(F.col("pos") == k + 1).agg(F.coalesce(F.max("weight"), F.lit(0))).first()[0]
         part = mine.select("page", "kind", (F.col("weight") - F.lit(cut)).alias("weight")).where(F.col("weight") > 0)
         lowered = part if lowered is None else lowered.unionByName(part)
     summary = lowered.groupBy("page").agg(
@@ -92,13 +94,15 @@ def misra_gries(pages: DataFrame, k: int) -> tuple[DataFrame, int]:
 
 
 def heavy_hitters(pages: DataFrame, share: float, k: int) -> DataFrame:
-    """``page, hits_est``: pages whose estimated total reaches ``share`` of all hits.
+    """``page, hits_est``: pages whose estimated total reaches ``share`` of all positive page totals.
 
-    The reporting threshold is three quarters of ``share`` times the total,
-    which keeps every page at ``share`` or above and no page below half of
-    it, as long as the summary error (about total / k) stays small against
+    Their sum is the sum of all hits plus what the summary knows of negative
+    page totals. The reporting threshold is three quarters of ``share`` times
+    it, which keeps every page at ``share`` or above and no page below half of
+    it, as long as the summary error (about the sum / k) stays small against
     the threshold.
     """
     summary, total = misra_gries(pages, k)
-    estimate = (F.col("positive") - F.col("negative")).alias("hits_est")
-    return summary.select("page", estimate).where(F.col("hits_est") >= F.lit(0.75 * share * total))
+    estimates = summary.select("page", (F.col("positive") - F.col("negative")).alias("hits_est")).checkpoint()
+    below = estimates.where(F.col("hits_est") < 0).agg(F.coalesce(F.sum("hits_est"), F.lit(0))).first()[0]
+    return estimates.where(F.col("hits_est") >= F.lit(0.75 * share * (total - below)))

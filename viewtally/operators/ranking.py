@@ -105,12 +105,10 @@ def keep_top_distinct_per_group(
         w = Window.partitionBy(group).orderBy(value_order(column, descending))
         return df.withColumn("_dr", F.dense_rank().over(w)).where(F.col("_dr") <= F.lit(n)).drop("_dr")
     pairs = df.select(group, column).where(F.col(column).isNotNull()).distinct()
-    w = Window.partitionBy(group).orderBy(value_order(column, descending))
-    cuts = (
-        pairs.withColumn("_dr", F.dense_rank().over(w))
-        .where(F.col("_dr") == F.lit(n))
-        .select(group, F.col(column).alias("_cut"))
-    )
+    placed = with_position(pairs, [F.col(group).asc(), value_order(column, descending)], "_place")
+    first = placed.groupBy(group).agg(F.min("_place").alias("_first"))
+    cuts = placed.join(first, group).where(F.col("_place") == F.col("_first") + n - 1)
+    cuts = cuts.select(group, F.col(column).alias("_cut"))
     joined = df.join(cuts, group, "left")
     kept = F.col(column) >= F.col("_cut") if descending else F.col(column) <= F.col("_cut")
     return joined.where(F.col("_cut").isNull() | kept).select(*df.columns)

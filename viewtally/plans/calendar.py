@@ -1,11 +1,8 @@
 """Traffic over time: page totals per UTC day and language traffic per hour.
 
 Time comes from the manifest: every line counts in the hour its dump file
-covers. Lines are joined to the manifest on their file path (one manifest row
-per file, copies collapsed); lines of unlisted files are left out. Spark
-broadcasts the manifest when its measured size is under the broadcast
-threshold and shuffles otherwise, with adaptive skew handling for a file
-holding a large share of lines.
+covers. Hits are first summed per file, and only these sums are joined to the
+manifest (one row per file, copies collapsed); unlisted files are left out.
 """
 
 from __future__ import annotations
@@ -18,18 +15,20 @@ from viewtally.operators.parse import main_projects, parse_page_views
 from viewtally.sources.tables import dump_files, file_manifest, view_lines
 
 
-def dated_views(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Main-project views with the ``hour_start`` of their file; unlisted files dropped."""
-    files = file_manifest(manifest).select("file_path", "hour_start")
+def dated_totals(lines: DataFrame, manifest: DataFrame, *keys: str) -> DataFrame:
+    """Lines and hits per file and ``keys``, with the ``hour_start`` of the file; unlisted files dropped."""
     views = main_projects(parse_page_views(lines.select("file_path", "value"), on_malformed="drop"))
-    return views.join(files, "file_path", "inner")
+    per_file = views.withColumnRenamed("project", "lang").groupBy("file_path", *keys).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("hits").alias("hits")
+    )
+    return per_file.join(file_manifest(manifest).select("file_path", "hour_start"), "file_path")
 
 
 def daily_page_totals(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """``day, lang, title, hits``: page totals per UTC day of the hour each file counts."""
     return (
-        dated_views(lines, manifest)
-        .groupBy(utc_day("hour_start").alias("day"), F.col("project").alias("lang"), "title")
+        dated_totals(lines, manifest, "lang", "title")
+        .groupBy(utc_day("hour_start").alias("day"), "lang", "title")
         .agg(F.sum("hits").alias("hits"))
     )
 
@@ -37,9 +36,9 @@ def daily_page_totals(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 def hourly_language_hits(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """``hour_start, lang, lines, hits``: per hour counted by the files, lines and hits per language."""
     return (
-        dated_views(lines, manifest)
-        .groupBy("hour_start", F.col("project").alias("lang"))
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("hits").alias("hits"))
+        dated_totals(lines, manifest, "lang")
+        .groupBy("hour_start", "lang")
+        .agg(F.sum("lines").alias("lines"), F.sum("hits").alias("hits"))
     )
 
 
@@ -52,20 +51,19 @@ def language_hits_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_language_share(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """``day, lang, hits, share``: each language's hits per UTC day and its share of the day's hits.
+    """``day, lang, hits, share``: each language's hits per UTC day and its share of the day's hits (null on a day without hits).
 
     Hits are summed per (day, lang) with a partial aggregate; the day totals
     are a window over those rows, one per language and day.
     """
     per_lang = (
-        dated_views(lines, manifest)
-        .groupBy(utc_day("hour_start").alias("day"), F.col("project").alias("lang"))
+        dated_totals(lines, manifest, "lang")
+        .groupBy(utc_day("hour_start").alias("day"), "lang")
         .agg(F.sum("hits").alias("hits"))
     )
     day_total = F.sum("hits").over(Window.partitionBy("day"))
-    return per_lang.select(
-        "day", "lang", "hits", (F.col("hits").cast("double") / day_total.cast("double")).alias("share")
-    )
+    share = F.try_divide(F.col("hits").cast("double"), day_total.cast("double"))
+    return per_lang.select("day", "lang", "hits", share.alias("share"))
 
 
 def language_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

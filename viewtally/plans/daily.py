@@ -15,31 +15,24 @@ from pyspark.sql import functions as F
 from viewtally.functions.lines import utc_day
 from viewtally.plans.calendar import daily_page_totals
 from viewtally.sources.storage import fresh_dir, path_exists
-from viewtally.sources.tables import dump_files, file_manifest, view_lines
+from viewtally.sources.tables import dump_files, view_lines
 
 DAY_TABLE_SCHEMA = "lang string, title string, hits bigint, day date"
 
 
-def refresh_days(
-    lines: DataFrame, landed: DataFrame, new_files: list[str], table: str
-) -> list:
-    """Recompute the days touched by ``new_files`` and overwrite those partitions of ``table``.
+def refresh_days(lines: DataFrame, landed: DataFrame, new: DataFrame, table: str) -> list:
+    """Recompute the days touched by ``new`` and overwrite those partitions of ``table``.
 
-    ``landed`` holds the manifest rows of every file landed so far
-    (including the new ones). Returns the days rewritten.
+    ``landed`` holds the manifest rows of every file landed so far, and
+    ``new`` those of the files that just did. Returns the days rewritten; only
+    they reach the driver.
     """
-    files = file_manifest(landed).withColumn("day", utc_day("hour_start"))
-    touched = files.where(F.col("file_path").isin(new_files)).select("day").distinct()
-    # Landed files of the touched days: a few days' worth of paths.
-    listed = files.join(touched, "day", "left_semi").select("file_path", "day").collect()
-    if not listed:
+    day = utc_day("hour_start")
+    days = sorted(r[0] for r in new.where("hour_start IS NOT NULL").select(day).distinct().collect())
+    if not days:
         return []
-    days = sorted({r["day"] for r in listed if r["day"] is not None})
-    paths = [r["file_path"] for r in listed]
-    day_files = files.where(F.col("file_path").isin(paths)).select("file_path", "hour_start", "arrived_at")
-    # The literal path list lets the scan skip row groups of other files.
-    day_lines = lines.where(F.col("file_path").isin(paths))
-    totals = daily_page_totals(day_lines, day_files)
+    files = landed.where(day.isin(days))
+    totals = daily_page_totals(lines.join(files.select("file_path"), "file_path", "left_semi"), files)
     (
         totals.select("lang", "title", "hits", "day")
         .write.mode("overwrite")
@@ -50,27 +43,14 @@ def refresh_days(
     return days
 
 
-def replay_arrivals(
-    spark: SparkSession, lines: DataFrame, manifest: DataFrame, table: str, files_per_step: int = 8
-) -> int:
-    """Land the manifest's arrived files in arrival order, a few per step; returns the step count.
-
-    Each step asks the manifest for the next ``files_per_step`` files after
-    the last one landed, so only a bounded list of paths reaches the driver.
-    """
-    arrived = file_manifest(manifest).where(F.col("arrived_at").isNotNull())
-    key = F.struct("arrived_at", "file_path")
-    last = None
-    steps = 0
-    while True:
-        after = arrived if last is None else arrived.where(key > F.struct(F.lit(last[0]), F.lit(last[1])))
-        new = after.orderBy("arrived_at", "file_path").limit(files_per_step).collect()
-        if not new:
-            return steps
-        last = (new[-1]["arrived_at"], new[-1]["file_path"])
-        landed = arrived.where(key <= F.struct(F.lit(last[0]), F.lit(last[1])))
-        refresh_days(lines, landed, [r["file_path"] for r in new], table)
-        steps += 1
+def replay_arrivals(spark: SparkSession, lines: DataFrame, manifest: DataFrame, table: str) -> int:
+    """Land the manifest's files as they arrived, a day of arrivals at a time; returns the number of steps."""
+    arrived = manifest.where(F.col("arrived_at").isNotNull())
+    arrival = utc_day("arrived_at")
+    steps = sorted(r[0] for r in arrived.select(arrival).distinct().collect())
+    for today in steps:
+        refresh_days(lines, arrived.where(arrival <= F.lit(today)), arrived.where(arrival == F.lit(today)), table)
+    return len(steps)
 
 
 def read_day_table(spark: SparkSession, table: str) -> DataFrame:
@@ -84,7 +64,5 @@ def late_file_day_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = fresh_dir(spark, "daily-page-totals")
     lines = view_lines(spark, tables_dir, ["file_path", "value"])
     manifest = dump_files(spark, tables_dir)
-    # About eight landing steps whatever the number of files.
-    arrived = manifest.where(F.col("arrived_at").isNotNull()).select("file_path").distinct().count()
-    replay_arrivals(spark, lines, manifest, table, files_per_step=max(1, -(-arrived // 8)))
+    replay_arrivals(spark, lines, manifest, table)
     return read_day_table(spark, table)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from viewtally.functions.lines import page_key, title_namespace
 from viewtally.operators.parse import main_projects, parse_page_views
 from viewtally.operators.ranking import (
-    keep_top_distinct,
     keep_top_distinct_per_group,
     order_pages,
     rank_languages,
@@ -23,7 +22,7 @@ from viewtally.operators.ranking import (
 from viewtally.operators.totals import language_totals, page_totals, with_avg_hits
 from viewtally.sinks.reports import write_language_report, write_page_report
 from viewtally.sources.report_lines import read_report_lines
-from viewtally.sources.storage import fresh_dir
+from viewtally.sources.storage import checkpoint_root, fresh_dir
 from viewtally.sources.tables import view_lines
 
 
@@ -66,6 +65,10 @@ def language_report(
 ) -> DataFrame:
     """``lang, page_count, hits, avg_hits, pos``: languages ranked by page count."""
     report = with_avg_hits(language_totals_table(spark, tables_dir))
+    if top_n is not None:
+        # Finding the cut and applying it read the totals twice.
+        checkpoint_root(spark)
+        report = report.checkpoint()
     return rank_languages(report, descending, top_n)
 
 
@@ -130,9 +133,8 @@ def report_limit_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     langs = language_totals(totals).checkpoint(eager=True)
     counts = []
     for n in (0, -1):
-        # A report's row count is the count after the cut; ordering cannot change it.
-        counts.append((n, "sites", keep_top_distinct(totals, "hits", n, True).count()))
-        counts.append((n, "langs", keep_top_distinct(langs, "page_count", n, True).count()))
+        counts.append((n, "sites", rank_pages(totals, True, n).count()))
+        counts.append((n, "langs", rank_languages(langs, True, n).count()))
     return spark.createDataFrame(counts, "n int, report string, rows bigint")
 
 

@@ -2,11 +2,12 @@
 
 A request names a subtree of the dump tree, an output prefix, a direction
 and a top N, the last two as raw text. All requests are validated before any
-log is read; rejected ones are reported and skip. The accepted ones share one
-scan: every requested subtree is read once, each line is tagged with the
-requested folders that contain it, and page totals are computed per folder in
-one aggregation and written once as a Parquet table. Each request then ranks and writes its two
-reports from its folder's totals.
+log is read; rejected ones are reported and skipped. The accepted ones share one
+scan: every requested subtree is read once and summed per page and folder of
+its files. Only these sums are copied to the requested folders that contain
+them, summed again, and written as a Parquet table partitioned by requested
+folder. Each request then reads its own partition to rank and write its two
+reports, and the table is deleted when the last is written.
 """
 
 from __future__ import annotations
@@ -22,13 +23,10 @@ from viewtally.functions.options import option_error, parse_descending, parse_to
 from viewtally.operators.parse import main_projects, parse_page_views
 from viewtally.plans.analyze import analyze_totals, report_paths
 from viewtally.sources.logs import read_logs
-from viewtally.sources.storage import checkpoint_root, materialize, path_exists
+from viewtally.sources.storage import Workspace, path_exists
 
 LOG = logging.getLogger("viewtally.requests")
 
-# Page reports up to this many rows are sorted and written by one task.
-SINGLE_TASK_REPORT_ROWS = 1_000_000
-
 REPORT_SCHEMA = "run_id bigint, lang string, page_count bigint, hits bigint, avg_hits double, pos bigint"
 
 
@@ -57,9 +55,11 @@ def _normal_dir(in_dir: str) -> str:
 
 
 def _read_roots(spark: SparkSession, root: str, dirs: list[str]) -> list[str]:
-    """Requested folders that exist, leaving out any folder inside another requested one."""
+    """Requested folders that exist, leaving out hidden ones and any inside another requested one."""
     chosen = []
     for d in sorted(set(dirs), key=lambda x: (x.count("/"), x)):
+        if any(name.startswith(("_", ".")) for name in d.split("/")):
+            continue
         if any(d == c or c == "" or d.startswith(c + "/") for c in chosen):
             continue
         chosen.append(d)
@@ -68,11 +68,14 @@ def _read_roots(spark: SparkSession, root: str, dirs: list[str]) -> list[str]:
 
 
 def totals_per_folder(spark: SparkSession, root: str, dirs: list[str]) -> DataFrame:
-    """``in_dir, lang, title, page, hits``: page totals of each requested folder, from one scan."""
+    """``folder, lang, title, page, hits``: page totals of each requested folder, from one scan.
+
+    ``folder`` is the folder's place in ``dirs``. Hidden folders have no totals.
+    """
     base = root.rstrip("/")
     roots = _read_roots(spark, root, dirs)
     if not roots:
-        return spark.createDataFrame([], "in_dir string, lang string, title string, page string, hits bigint")
+        return spark.createDataFrame([], "folder int, lang string, title string, page string, hits bigint")
     lines = None
     for d in roots:
         part = read_logs(spark, f"{base}/{d}" if d else base, with_file=True)
@@ -80,15 +83,15 @@ def totals_per_folder(spark: SparkSession, root: str, dirs: list[str]) -> DataFr
             part = part.select(F.concat(F.lit(d + "/"), "file_path").alias("file_path"), "value")
         lines = part if lines is None else lines.unionByName(part)
     views = main_projects(parse_page_views(lines, on_malformed="drop"))
-    wanted = F.array(*[F.lit(d) for d in sorted(set(dirs))])
-    containing = F.filter(
-        wanted, lambda d: (d == F.lit("")) | F.col("file_path").startswith(F.concat(d, F.lit("/")))
-    )
-    tagged = views.select(F.explode(containing).alias("in_dir"), "project", "title", "hits")
-    totals = tagged.groupBy("in_dir", F.col("project").alias("lang"), "title").agg(
-        F.sum("hits").alias("hits")
-    )
-    return totals.select("in_dir", "lang", "title", page_key("lang", "title").alias("page"), "hits")
+    inside = F.regexp_replace("file_path", "[^/]*$", "").alias("inside")
+    summed = views.groupBy(inside, F.col("project").alias("lang"), "title").agg(F.sum("hits").alias("hits"))
+    wanted = F.array(*[
+        F.struct(F.lit(i).alias("folder"), F.lit(f"{d}/" if d else "").alias("start")) for i, d in enumerate(dirs)
+    ])
+    containing = F.filter(wanted, lambda d: F.col("inside").startswith(d.start))
+    copied = summed.select(F.explode(containing).alias("to"), "lang", "title", "hits")
+    totals = copied.groupBy("to.folder", "lang", "title").agg(F.sum("hits").alias("hits"))
+    return totals.select("folder", "lang", "title", page_key("lang", "title").alias("page"), "hits")
 
 
 def run_requests(spark: SparkSession, root: str, requests: DataFrame, out_root: str) -> RequestRuns:
@@ -96,7 +99,6 @@ def run_requests(spark: SparkSession, root: str, requests: DataFrame, out_root:
 
     Rejected requests are logged and appended to ``<out_root>/rejected_requests``.
     """
-    checkpoint_root(spark)
     checked = validate_requests(requests)
     # The request list is a small control table, one row per run asked for.
     rows = checked.orderBy("run_id").collect()
@@ -113,18 +115,13 @@ def run_requests(spark: SparkSession, root: str, requests: DataFrame, out_root:
         for target in report_paths(f"{base}/{r['out_prefix']}"):
             if path_exists(spark, target):
                 raise FileExistsError(f"output path already exists: {target}")
-    dirs = [_normal_dir(r["in_dir"]) for r in accepted]
-    totals = materialize(totals_per_folder(spark, root, dirs), "folder-page-totals")
-    # Pages per requested folder, one small row each: small page reports skip the global sort.
-    sizes = {r["in_dir"]: r["pages"] for r in totals.groupBy("in_dir").agg(F.count(F.lit(1)).alias("pages")).collect()}
-    reports = []
-    for r in accepted:
-        folder = _normal_dir(r["in_dir"])
-        mine = totals.where(F.col("in_dir") == F.lit(folder))
-        small = sizes.get(folder, 0) <= SINGLE_TASK_REPORT_ROWS
-        out = analyze_totals(mine, f"{base}/{r['out_prefix']}", r["descending"], r["top_n"], small)
-        reports.append(out.languages.select(F.lit(r["run_id"]).cast("bigint").alias("run_id"), "*"))
+    folders = [_normal_dir(r["in_dir"]) for r in accepted]
+    dirs = sorted(set(folders))
     result = spark.createDataFrame([], REPORT_SCHEMA)
-    for rep in reports:
-        result = result.unionByName(rep)
+    with Workspace(spark, "folder-page-totals") as work:
+        totals = work.table(totals_per_folder(spark, root, dirs), "totals", partition_by=["folder"])
+        for r, folder in zip(accepted, folders, strict=True):
+            mine = totals.where(F.col("folder") == dirs.index(folder))
+            out = analyze_totals(mine, f"{base}/{r['out_prefix']}", r["descending"], r["top_n"])
+            result = result.unionByName(out.languages.select(F.lit(r["run_id"]).cast("bigint").alias("run_id"), "*"))
     return RequestRuns(result, rejected)

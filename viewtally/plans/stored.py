@@ -3,7 +3,7 @@
 Page totals are the expensive part of every report, so they are kept as a
 reusable Parquet table. Reports read the table instead of the logs. New log
 lines are merged into it as a new version, committed in one step together
-with a ledger of the merged lines, so rerunning a merge adds nothing twice.
+with a ledger of how far each file was merged, so rerunning a merge adds nothing twice.
 """
 
 from __future__ import annotations
@@ -16,11 +16,11 @@ from viewtally.operators.parse import main_projects, parse_page_views
 from viewtally.operators.ranking import rank_languages, rank_pages
 from viewtally.operators.totals import language_totals, page_totals, with_avg_hits
 from viewtally.sources import commits
-from viewtally.sources.storage import fresh_dir, materialize
+from viewtally.sources.storage import fresh_dir
 from viewtally.sources.tables import saved_totals, view_lines
 
 STORE_SCHEMA = "page string, hits bigint, batches bigint, in_logs boolean"
-LEDGER_SCHEMA = "line_id bigint"
+LEDGER_SCHEMA = "file_path string, last_line bigint"
 
 
 def save_totals(totals: DataFrame, path: str) -> None:
@@ -98,29 +98,35 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
 def merge_lines(spark: SparkSession, store: str, lines: DataFrame) -> int | None:
     """Upsert log lines not merged before into the store; returns the new version, or None.
 
-    New hits are added to each page's stored total and new pages are
-    inserted. The merged table and the ids of the merged lines are written
-    under a fresh attempt and become visible together with one commit row.
+    ``lines`` has ``file_path, line_no, value``. Files only grow, so the ledger
+    keeps one row per file: the last line merged. New hits are added to each
+    page's stored total and new pages are inserted. The merged table and the
+    ledger's new rows are written under a fresh attempt and become visible
+    together with one commit row.
     """
     latest = commits.latest_version(spark, store)
-    version = -1 if latest is None else latest[0]
-    merged_ids = commits.read_part_history(spark, store, "ledger", LEDGER_SCHEMA).select("line_id")
-    fresh = materialize(lines.select("line_id", "value").join(merged_ids, "line_id", "left_anti"), "merge-lines")
-    if fresh.isEmpty():
+    next_version = 0 if latest is None else latest[0] + 1
+    attempt = commits.new_attempt()
+    history = commits.read_part_history(spark, store, "ledger", LEDGER_SCHEMA)
+    done = history.groupBy("file_path").agg(F.max("last_line").alias("done"))
+    ledger = commits.part_path(store, "ledger", next_version, attempt)
+    seen = lines.groupBy("file_path").agg(F.max("line_no").alias("last_line"))
+    grown = seen.join(done, "file_path", "left").where("done IS NULL OR last_line > done")
+    grown.write.parquet(ledger)
+    grown = spark.read.schema(LEDGER_SCHEMA + ", done bigint").parquet(ledger)
+    if grown.isEmpty():
         return None
-    new = page_totals(main_projects(parse_page_views(fresh, on_malformed="drop")))
+    # Lines that arrive meanwhile lie past the ledger and wait for the next merge.
+    fresh = lines.join(grown, "file_path").where("line_no <= last_line AND (done IS NULL OR line_no > done)")
+    new = page_totals(main_projects(parse_page_views(fresh.select("value"), on_malformed="drop")))
     new = new.select("page", F.col("hits").alias("new_hits"))
-    current = read_store(spark, store)
-    merged = current.join(new, "page", "full_outer").select(
+    merged = read_store(spark, store).join(new, "page", "full_outer").select(
         "page",
         (F.coalesce("hits", F.lit(0)) + F.coalesce("new_hits", F.lit(0))).alias("hits"),
         F.coalesce("batches", F.lit(0)).cast("bigint").alias("batches"),
         (F.coalesce("in_logs", F.lit(False)) | F.col("new_hits").isNotNull()).alias("in_logs"),
     )
-    attempt = commits.new_attempt()
-    next_version = version + 1
     merged.write.parquet(commits.part_path(store, "totals", next_version, attempt))
-    fresh.select("line_id").write.parquet(commits.part_path(store, "ledger", next_version, attempt))
     commits.commit(spark, store, next_version, attempt, "merged log lines")
     return next_version
 
@@ -129,7 +135,7 @@ def merge_saved_and_new_totals(spark: SparkSession, tables_dir: str) -> DataFram
     """Seed a store from the saved batches, merge the logged lines into it, and return it."""
     store = fresh_dir(spark, "totals-store")
     seed_store(spark, store, saved_totals(spark, tables_dir))
-    merge_lines(spark, store, view_lines(spark, tables_dir, ["line_id", "value"]))
+    merge_lines(spark, store, view_lines(spark, tables_dir, ["file_path", "line_no", "value"]))
     return read_store(spark, store)
 
 

@@ -93,9 +93,9 @@ class Workspace:
         filesystem, path = _filesystem(self.spark, self.path)
         filesystem.delete(path, True)
 
-    def table(self, df: DataFrame, name: str, **options) -> DataFrame:
+    def table(self, df: DataFrame, name: str, partition_by: list[str] | None = None, **options) -> DataFrame:
         """Write ``df`` as a Parquet table of this run and read it back."""
-        df.write.options(**options).parquet(f"{self.path}/{name}")
+        df.write.options(**options).partitionBy(*partition_by or []).parquet(f"{self.path}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
 
 

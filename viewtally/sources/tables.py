@@ -22,26 +22,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Parsing is the costly per-line step. A large table scans as thousands of
-    splits and is left alone (no extra shuffle); a table stored as one or a
-    few row groups would otherwise be parsed by one task, so its rows are
-    dealt round-robin over the default parallelism first.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def view_lines(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """The lines table, pruned to ``columns`` and spread over the cores when the scan is narrow."""
+    """The lines table, pruned to ``columns``."""
     lines = read_table(spark, tables_dir, "view_lines")
-    if columns:
-        lines = lines.select(*columns)
-    return spread_narrow_scan(lines)
+    return lines.select(*columns) if columns else lines
 
 
 def dump_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ add their hits. Its state is the set of pages seen plus one row per language.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,7 +97,15 @@ def read_page_totals(spark: SparkSession, table: str, upto: int | None = None) -
 
 def running_language_totals(lines: DataFrame) -> DataFrame:
     views = main_views(lines).select(F.col("project").alias("lang"), "title", "hits")
-    first_seen = views.dropDuplicates(["lang", "title"]).select(
+
+    def once(batches):
+        for batch in batches:
+            distinct = pa.Table.from_batches([batch]).group_by(["lang", "title"]).aggregate([])
+            yield from distinct.select(["lang", "title"]).to_batches()
+
+    # A hot page shrinks to a row per batch before its rows meet in one task.
+    pages = views.select("lang", "title").mapInArrow(once, "lang string, title string")
+    first_seen = pages.dropDuplicates(["lang", "title"]).select(
         "lang", F.lit(1).cast("bigint").alias("new_page"), F.lit(0).cast("bigint").alias("hits")
     )
     every_line = views.select("lang", F.lit(0).cast("bigint").alias("new_page"), "hits")

@@ -6,8 +6,8 @@ land exactly once across restarts. The stream never stops for a bad line;
 valid lines flow on to the totals job (``start_page_totals``) reading the
 same landing folder.
 
-Hourly rollup: lines take the hour their dump file counts (a stream-static
-join with the manifest) and are aggregated per (hour, language) with an
+Hourly rollup: lines take the hour their dump file counts (the manifest is a stream
+too, so files listed after the start count) and are aggregated per (hour, language) with an
 event-time watermark. An hour is final, and written once, when the
 watermark passes it: the newest hour seen minus the allowed lateness.
 Lines of files landing after their hour was finalised are dropped.
@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.operators.parse import classify_lines, main_projects, parse_page_views
-from viewtally.sources.tables import file_manifest
 from viewtally.streaming.common import start, use_rocksdb_state
 
 # How long after the newest hour seen an hour stays open for late files.
@@ -37,10 +36,11 @@ def start_quarantine(lines: DataFrame, table: str, checkpoint: str, trigger: dic
 
 
 def hourly_language_hits(lines: DataFrame, manifest: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """Streaming ``hour_start, lang, lines, hits`` per finalised hour."""
-    files = file_manifest(manifest).select("file_path", "hour_start").where(F.col("hour_start").isNotNull())
+    """Streaming ``hour_start, lang, lines, hits`` per finalised hour; both inputs are streams."""
+    files = manifest.select("file_path", "hour_start").where(F.col("hour_start").isNotNull())
+    files = files.withWatermark("hour_start", lateness).dropDuplicates(["file_path", "hour_start"])
     views = main_projects(parse_page_views(lines.select("file_path", "value"), on_malformed="drop"))
-    timed = views.join(files, "file_path", "inner").withWatermark("hour_start", lateness)
+    timed = views.join(files, "file_path", "inner")
     return timed.groupBy("hour_start", F.col("project").alias("lang")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("hits").alias("hits")
     )
