@@ -58,7 +58,7 @@ def _powers(seed: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd multiplier and of its inverse modulo 2**64, up to n."""
     if seed not in _POWERS or len(_POWERS[seed][0]) <= n:
         base = (0xD6E8FEB86659FD93 + 8 * seed) % 2**64
-        size = max(n + 1, SLICE_BYTES + 1)
+        size = 1 << (n + 1).bit_length()
 
         def table(factor: int) -> np.ndarray:
             steps = np.full(size, factor, dtype=np.uint64)

@@ -32,6 +32,8 @@ from viewtally.sources.tables import read_table
 #: Bound of the training sample: labelled texts of each class.
 MOST_PER_CLASS = 20_000
 SIZES = (4, 5, 6)
+#: Bytes of text worked on at a time; each n-gram takes some 50 bytes meanwhile.
+SLICE = 1 << 18
 #: N-grams are hashed into 2**BUCKET_BITS features.
 BUCKET_BITS = 20
 #: How many standard errors a log-count ratio must lie from 0.
@@ -52,14 +54,17 @@ def _buckets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _present(texts: Texts, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct (text, feature) pairs of a slice, limited to ``wanted`` features."""
+    # Texts and features fit in 32 bits together, unless the texts are very short.
+    kind = np.uint32 if len(texts) < 1 << (32 - BUCKET_BITS) else np.int64
     found = []
     for size in SIZES:
         bucket, owner = _buckets(texts, size)
         if wanted is not None:
             keep = wanted[bucket]
             bucket, owner = bucket[keep], owner[keep]
-        found.append((owner << BUCKET_BITS) | bucket)
+        found.append(((owner << BUCKET_BITS) | bucket).astype(kind))
     both = np.unique(np.concatenate(found))
+    both = both.astype(np.int64)
     return both >> BUCKET_BITS, both & ((1 << BUCKET_BITS) - 1)
 
 
@@ -73,7 +78,7 @@ class ToxicityModel(NamedTuple):
 
         def scores(texts: pa.Array) -> pa.Array:
             out = [np.empty(0)]
-            for part in text_slices(texts):
+            for part in text_slices(texts, SLICE):
                 owner, feature = _present(part, weights != 0)
                 logit = np.bincount(owner, weights[feature], minlength=len(part)) + intercept
                 out.append(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
@@ -99,14 +104,15 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = MOST_PER_CLA
     # At most 2 * per_class ids and labels.
     sample = F.broadcast(_sample(labels, per_class))
     with Workspace(documents.sparkSession, "toxicity-sample") as work:
-        return _fit(work.table(documents.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic"), "texts"))
+        rows = documents.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic")
+        return _fit(work.table(rows, "texts"), work)
 
 
-def _fit(rows: DataFrame) -> ToxicityModel:
+def _fit(rows: DataFrame, work: Workspace) -> ToxicityModel:
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch.column("text")):
+            for texts in text_slices(batch.column("text"), SLICE):
                 owner, feature = _present(texts)
                 columns = [list_column(feature.astype(np.int32), np.searchsorted(owner, np.arange(len(texts) + 1)))]
                 yield pa.RecordBatch.from_arrays([*columns, batch.column("toxic")[texts.rows]], ["features", "toxic"])
@@ -139,7 +145,7 @@ def _fit(rows: DataFrame) -> ToxicityModel:
 
     def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column("text")):
+            for part in text_slices(batch.column("text"), SLICE):
                 owner, feature = _present(part, clear)
                 found = list_column(number[feature], np.searchsorted(owner, np.arange(len(part) + 1)))
                 yield pa.RecordBatch.from_arrays([found, batch.column("toxic")[part.rows]], ["found", "toxic"])
@@ -148,7 +154,9 @@ def _fit(rows: DataFrame) -> ToxicityModel:
     def scaled(found):
         return Vectors.sparse(len(scale), found, scale[found])
 
-    sample = rows.mapInArrow(telling, "found array<bigint>, toxic int").select("toxic", scaled("found").alias("features"))
+    # Written first, so that no task needs two Python workers at once.
+    found = work.table(rows.mapInArrow(telling, "found array<bigint>, toxic int"), "features")
+    sample = found.select("toxic", scaled("found").alias("features"))
     fitted = LogisticRegression(labelCol="toxic", regParam=RIDGE, standardization=False).fit(sample)
     weights = np.zeros(1 << BUCKET_BITS)
     weights[clear] = fitted.coefficients.toArray() * scale
