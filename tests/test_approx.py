@@ -69,3 +69,10 @@ def test_distinct_and_median_estimates(spark, data_root, folder):
         target = math.ceil(n / 2)
         positions = [i + 1 for i, v in enumerate(values) if v == m]
         assert min(abs(p - target) for p in positions) <= 0.01 * n + 1
+
+
+def test_a_large_negative_page_hides_the_small_ones(spark):
+    # Made-up views: many small pages beside one with a large negative total.
+    rows = [(f"en.P{i}", 334) for i in range(3000)] + [("en.Undone", -900_000)]
+    df = spark.createDataFrame(rows, "page string, hits long").repartition(4)
+    assert heavy_hitters(df, 0.001, 10_000).count() == 0

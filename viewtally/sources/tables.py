@@ -43,10 +43,10 @@ def run_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_manifest(manifest: DataFrame) -> DataFrame:
     """One row per listed file_path: when its hour starts and when it arrived.
 
-    Repeated listings are copies, so they collapse into one row; the
+    Of several listings, that with the least ``file_id`` holds; the
     aggregation is partial, and its output is one row per file.
     """
     return manifest.groupBy("file_path").agg(
-        F.min("hour_start").alias("hour_start"),
-        F.min("arrived_at").alias("arrived_at"),
+        F.min_by("hour_start", "file_id").alias("hour_start"),
+        F.min_by("arrived_at", "file_id").alias("arrived_at"),
     )
