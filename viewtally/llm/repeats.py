@@ -143,7 +143,9 @@ def packed_texts(documents: DataFrame) -> DataFrame:
             texts = [press.compress(t.as_py() or b"") for t in batch.column("text").cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], ["doc_id", "packed"])
 
-    return documents.select("doc_id", "text").mapInArrow(pack, "doc_id bigint, packed binary").groupBy("doc_id").agg(F.max("packed").alias("packed"))
+    packed = documents.select("doc_id", "text").mapInArrow(pack, "doc_id bigint, packed binary")
+    # Joins on the id imply this filter; stated here, it keeps all uses of the texts alike, and Spark shuffles them once.
+    return packed.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("packed").alias("packed"))
 
 
 def unpacked(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[tuple[pa.RecordBatch, Texts]]:

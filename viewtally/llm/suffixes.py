@@ -24,12 +24,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.llm import repeats
 from viewtally.llm.textkernel import Rolling, Texts, byte_hashes, ranges, text_slices
-from viewtally.sources.storage import checkpoint_root
 from viewtally.sources.tables import read_table
 
 WINDOW = 50
@@ -40,7 +40,7 @@ SAMPLED_DOCUMENTS = 5_000
 SORTED_TOGETHER = 1 << 19
 
 SUFFIX_SCHEMA = (
-    "part int, sure boolean, leads array<bigint>, doc_ids array<bigint>, firsts array<int>, counts array<int>, text binary"
+    "part int, sure boolean, anchors array<tinyint>, doc_ids array<bigint>, firsts array<int>, counts array<int>, text binary"
 )
 
 
@@ -91,6 +91,7 @@ def repeated_strings(documents: DataFrame, texts: DataFrame, window: int = WINDO
     splitters = sampled_splitters(documents, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), window)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor(level=1)
         for rows, part_texts in repeats.unpacked(batches):
             data, bounds = part_texts.data, part_texts.bounds
             rolling, _ = _bytes(part_texts)
@@ -119,7 +120,7 @@ def repeated_strings(documents: DataFrame, texts: DataFrame, window: int = WINDO
                 taken = np.flatnonzero(chosen)
                 taken = taken[np.argsort(part[taken], kind="stable")]
                 columns = {
-                    "leads": lead[taken].view(np.int64),
+                    "anchors": (anchor - start)[taken].astype(np.int8),
                     "doc_ids": doc[taken],
                     "firsts": (start - bounds[text])[taken].astype(np.int32),
                     "counts": count[taken].astype(np.int32),
@@ -127,30 +128,30 @@ def repeated_strings(documents: DataFrame, texts: DataFrame, window: int = WINDO
                 out = repeats.by_part(part[taken], columns, sure)
                 size = np.where(sure, 0, count[taken] + window - 1)
                 sent = data[np.repeat(start[taken], size) + ranges(size)]
-                cuts = np.append(0, np.cumsum(size))[out.column("leads").offsets.to_numpy()]
-                sent = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), len(out), [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(sent)]
-                )
-                yield out.append_column("text", sent.cast(pa.binary()))
+                cuts = np.append(0, np.cumsum(size))[out.column("anchors").offsets.to_numpy()].tolist()
+                packed = [press.compress(sent[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
+                yield out.append_column("text", pa.array(packed, pa.binary()))
 
     def sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[np.ndarray] = []
+        press = zstandard.ZstdDecompressor()
 
         def noted() -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                kept.extend(np.frombuffer(t.as_buffer(), dtype=np.uint8) for t in batch.column("text") if len(t.as_buffer()))
+                kept.extend(np.frombuffer(press.decompress(t.as_py()), dtype=np.uint8) for t in batch.column("text"))
                 yield batch
 
-        held, sure = repeats.gathered(noted(), ["leads", "doc_ids", "firsts", "counts"])
+        held, sure = repeats.gathered(noted(), ["anchors", "doc_ids", "firsts", "counts"])
         yield repeats.runs(
             np.repeat(sure["doc_ids"], sure["counts"]), np.repeat(sure["firsts"], sure["counts"]) + ranges(sure["counts"])
         )
-        if not kept:
+        if not len(held["counts"]):
             return
         data, size = np.concatenate(kept), held["counts"] + window - 1
         begin = np.cumsum(size) - size
-        order = np.argsort(held["leads"].view(np.uint64), kind="stable")
-        lead, total = held["leads"][order], np.cumsum(held["counts"][order])
+        lead = leading(data, begin + held["anchors"])
+        order = np.argsort(lead, kind="stable")
+        lead, total = lead[order], np.cumsum(held["counts"][order])
         at = 0
         while at < len(order):
             end = int(np.searchsorted(total, (total[at - 1] if at else 0) + SORTED_TOGETHER, side="right"))
@@ -194,9 +195,9 @@ def without_repeated_strings(documents: DataFrame, window: int = WINDOW) -> Data
             )
 
     documents = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    checkpoint_root(documents.sparkSession)
+    # Both joins with the texts are in one plan, so Spark shuffles them once.
     texts = repeats.packed_texts(documents)
-    found = repeats.run_lists(repeated_strings(documents, texts, window)).checkpoint()
+    found = repeats.run_lists(repeated_strings(documents, texts, window))
     return texts.join(found, "doc_id", "left").mapInArrow(
         cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
