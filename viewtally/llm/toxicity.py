@@ -36,8 +36,9 @@ SIZES = (4, 5, 6)
 SLICE = 1 << 18
 #: N-grams are hashed into 2**BUCKET_BITS features.
 BUCKET_BITS = 20
-#: How many standard errors a log-count ratio must lie from 0.
+#: How many standard errors a log-count ratio must lie from 0, and how many of the clearest n-grams are learned from.
 CLEAR = 3.0
+MOST_FEATURES = 20_000
 RIDGE = 1e-4
 
 
@@ -100,7 +101,7 @@ def _sample(labels: DataFrame, per_class: int) -> DataFrame:
 
 
 def train(documents: DataFrame, labels: DataFrame, per_class: int = MOST_PER_CLASS) -> ToxicityModel:
-    """Fit the classifier to the labelled documents. Without texts of both classes, it only knows their share."""
+    """Fit the classifier to the labelled documents. Without n-grams that tell the classes apart, it only knows their share."""
     # At most 2 * per_class ids and labels.
     sample = F.broadcast(_sample(labels, per_class))
     with Workspace(documents.sparkSession, "toxicity-sample") as work:
@@ -128,17 +129,20 @@ def _fit(rows: DataFrame, work: Workspace) -> ToxicityModel:
         yield pa.RecordBatch.from_pydict({"feature": used, "other": seen[0][used], "toxic": seen[1][used]})
 
     size = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    texts = np.array([size.get(0, 0), size.get(1, 0)])
+    texts = size.get(0, 0), size.get(1, 0)
     ratio, clear = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS, dtype=bool)
-    if texts.all():
-        # One row per feature at most, whatever the number of texts.
+    if all(texts):
         by_feature = rows.mapInArrow(counts, "feature bigint, other bigint, toxic bigint").groupBy("feature")
-        seen = by_feature.agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).toArrow()
-        feature, other, toxic = (seen.column(c).to_numpy() + 0.0 for c in ("feature", "other", "toxic"))
-        feature = feature.astype(np.int64)
-        ratio[feature] = np.log((toxic + 0.5) / (texts[1] + 1)) - np.log((other + 0.5) / (texts[0] + 1))
-        clear[feature] = np.abs(ratio[feature]) > CLEAR * np.sqrt(1 / (toxic + 0.5) + 1 / (other + 0.5))
-    else:
+        other, toxic = F.sum("other") + 0.5, F.sum("toxic") + 0.5
+        ratios = by_feature.agg(
+            (F.log(toxic / (texts[1] + 1)) - F.log(other / (texts[0] + 1))).alias("ratio"),
+            (CLEAR * F.sqrt(1 / toxic + 1 / other)).alias("chance"),
+        )
+        clearest = F.desc(F.abs("ratio") / F.col("chance"))
+        told = ratios.where("abs(ratio) > chance").orderBy(clearest, "feature").limit(MOST_FEATURES).select("feature", "ratio").toArrow()
+        feature = told.column("feature").to_numpy()
+        ratio[feature], clear[feature] = told.column("ratio").to_numpy(), True
+    if not clear.any():
         return ToxicityModel(ratio, float(np.log((texts[1] + 0.5) / (texts[0] + 0.5))))
 
     scale, number = ratio[clear], np.cumsum(clear) - 1
