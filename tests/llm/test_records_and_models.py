@@ -104,3 +104,10 @@ def test_secrets_are_masked_and_words_are_not(spark):
     assert len(masked) == len(rows) and masked[500] is None
     assert all(masked[i] == 'the tide and token = "[secret]" the ebbe' for i in range(40))
     assert all(masked[i] == text for i, text, _ in rows if i >= 100)
+
+
+def test_texts_without_secrets_stay_unchanged(spark):
+    # Made-up address, mail and number.
+    texts = ["see https://tide.example.com/ebbe/flut/index.html", "ask harbourmaster@tide-tables.example.org", "4000123412341234 internationalisation"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert [r.text for r in secrets.mask_secrets(documents).orderBy("doc_id").collect()] == texts

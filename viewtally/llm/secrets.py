@@ -84,11 +84,15 @@ def findings(documents: DataFrame, dictionary: list[str]) -> DataFrame:
     )
 
 
+def presumed_secret() -> Column:
+    """Whether a finding is a named, assigned value not made of words."""
+    return (F.col("named") > 0) & (F.col("assigned") > 0) & (F.col("covered") < 0.5) & (F.col("changes") > 0.1)
+
+
 def presumed_labels(found: DataFrame) -> DataFrame:
-    """Label findings without a reviewer: 1 for named, assigned values not made of words, 0 where nothing is assigned."""
-    secret = (F.col("named") > 0) & (F.col("assigned") > 0) & (F.col("covered") < 0.5) & (F.col("changes") > 0.1)
+    """Label findings without a reviewer: 1 for presumed secrets, 0 where nothing is assigned or words are."""
     harmless = (F.col("assigned") == 0) | (F.col("covered") >= 0.5)
-    return found.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label IS NOT NULL")
+    return found.withColumn("label", F.when(presumed_secret(), 1.0).when(harmless, 0.0)).where("label IS NOT NULL")
 
 
 def train(labelled: DataFrame, most: int = TRAINED_FINDINGS) -> PipelineModel | None:
@@ -102,9 +106,9 @@ def train(labelled: DataFrame, most: int = TRAINED_FINDINGS) -> PipelineModel |
 
 
 def judge(found: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """``doc_id, place, candidate, score, secret``: how likely each finding is real. Without a model, all count as real."""
+    """``doc_id, place, candidate, score, secret``: how likely each finding is real. Without a model, presumed secrets are."""
     if model is None:
-        scored = found.withColumn("score", F.lit(1.0))
+        scored = found.withColumn("score", presumed_secret().cast("double"))
     else:
         scored = model.transform(found).withColumn("score", vector_to_array("probability")[1])
     return scored.select("doc_id", "place", "candidate", "score", (F.col("score") >= 0.5).alias("secret"))
