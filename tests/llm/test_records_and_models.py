@@ -111,3 +111,23 @@ def test_texts_without_secrets_stay_unchanged(spark):
     texts = ["see https://tide.example.com/ebbe/flut/index.html", "ask harbourmaster@tide-tables.example.org", "4000123412341234 internationalisation"]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert [r.text for r in secrets.mask_secrets(documents).orderBy("doc_id").collect()] == texts
+
+
+def test_named_values_are_masked_whatever_their_form(spark):
+    rng = random.Random(3)
+    # Made-up tokens and passwords.
+    tokens = ["".join(rng.choice("0123456789abcdef") for _ in range(40)) for _ in range(40)]
+    forms = [
+        (f"API_KEY={tokens[0]} ebbe", "API_KEY=[secret] ebbe"),
+        ("password: h7&Kq!2z tide h7", "password: [secret] tide h7"),
+        ("{'db_pwd':'x9$w'}", "{'db_pwd':'[secret]'}"),
+        (f"Authorization: Bearer {tokens[1]}", "Authorization: Bearer [secret]"),
+        ("/harbour/tables/ebbe?token=q1w2&to=token", "/harbour/tables/ebbe?token=[secret]"),
+        ("the author: Smith, password: Please enter", "the author: Smith, password: Please enter"),
+    ]
+    schema = "doc_id bigint, text string"
+    few = spark.createDataFrame([(None, text) for text, _ in forms], schema)
+    assert {r.text for r in secrets.mask_secrets(few).collect()} == {masked for _, masked in forms}
+    # The same beside many secrets of one form, which a forest is trained on.
+    many = few.unionAll(spark.createDataFrame([(i, f'tide token = "{t}" and {"tideebbe" * 3}') for i, t in enumerate(tokens)], schema))
+    assert {r.text for r in secrets.mask_secrets(many).where("doc_id IS NULL").collect()} == {masked for _, masked in forms}

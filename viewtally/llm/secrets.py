@@ -1,12 +1,15 @@
-"""Secrets in text: long tokens, judged by a random forest that removes false positives.
+"""Secrets in text: assigned values and long tokens, judged by a random forest that removes false positives.
 
-Every run of ``SHORTEST`` or more characters that a key, token or password could
-hold is a finding. The forest looks at its length, how often its kind of character
+Every value assigned to a name such as ``token`` or ``password`` is a finding,
+whatever its length and characters, up to a blank or quote. So is every other run
+of ``SHORTEST`` or more characters that a key or token could hold; a name and the
+``=`` or ``:`` before a value are not part of it. The forest looks at its length, how often its kind of character
 changes, how much of it common words of the corpus cover, whether it looks like a
 path or address, and the words before it. It is trained on labelled findings;
 ``presumed_labels`` stands in for a reviewer where there are none: a value assigned
 to a name such as ``token`` is a secret unless it is made of words, and a token
-that nothing assigns is none.
+that nothing assigns is none. Values that this rule calls secrets are masked even
+if the forest has seen none of their length or kind.
 
 Everything runs as DataFrame expressions and Spark ML, without Python workers. Null
 and empty texts have no findings. Documents are kept whole: ``mask_secrets`` only
@@ -26,9 +29,18 @@ from viewtally.sources.storage import Workspace
 from viewtally.sources.tables import read_table
 
 SHORTEST = 16
-CANDIDATE = f"[A-Za-z0-9+/_=.~-]{{{SHORTEST},}}"
+_RUN = "[A-Za-z0-9+/_.~-]"
 #: Names that a secret is assigned to.
 ASSIGNED = r"(?i)(api_?key|secret|token|passw(or)?d|pwd|credentials?|auth|bearer|private_?key|access_?key)"
+#: The same and more as whole names, for values of any length: "author: ..." and "compass: ..." assign no secret.
+_NAME = (
+    r"(?:(?:api[_-]?|secret[_-]?|private[_-]?|access[_-]?)key|secret|token|passw(?:or)?ds?|pwd|credentials?"
+    r"|bearer|(?<![A-Za-z])(?:auth(?:orization)?|pass(?:phrase|code)?))(?![A-Za-z])"
+)
+#: A secret's name, what assigns it, and an opening quote.
+ASSIGNMENT = rf"(?i){_RUN}*{_NAME}{_RUN}*+[\"'`]?+\s*+[=:]++>?+\s*+[\"'`]?+(?:(?:bearer|basic|token)\s++)?+[\"'`]?+(?=[^\s\"'`])"
+#: A named value with its name, or a long token; both start where a run of their characters starts.
+FINDING = rf"(?<!{_RUN})(?:{ASSIGNMENT}[^\s\"'`]+|{_RUN}{{{SHORTEST},}}+(?:={{1,2}}(?!{_RUN}))?)"
 #: Bound of the dictionary: the most frequent words of three to six letters.
 DICTIONARY_WORDS = 400
 #: Bound of the training sample, for each label.
@@ -44,25 +56,32 @@ def common_words(documents: DataFrame, most: int = DICTIONARY_WORDS) -> list[str
     return [row.word for row in top.collect()]
 
 
+def _cut(text: Column) -> tuple[Column, Column]:
+    """The findings of a text with their names, and the pieces around them: one more, in turns with the findings."""
+    return F.split(text, FINDING, -1).alias("pieces"), F.regexp_extract_all(text, F.lit(FINDING), F.lit(0)).alias("matches")
+
+
+def _name(match: Column) -> Column:
+    """What stands before a named value: its name and assignment; empty for other findings."""
+    return F.regexp_extract(match, f"^{ASSIGNMENT}", 0)
+
+
 def findings(documents: DataFrame, dictionary: list[str]) -> DataFrame:
-    """``doc_id, place, candidate`` and the features of every long token; ``place`` counts words from 0."""
-    words = F.split("text", r"[ \t-\r]+")
-    long_ones = F.filter(
-        F.transform(
-            F.col("words"),
-            lambda word, i: F.when(
-                F.length(word) >= SHORTEST,
-                F.struct(
-                    i.alias("place"), word.alias("word"),
-                    F.array_join(F.slice("words", F.greatest(i - 1, F.lit(1)), F.least(i, F.lit(2))), " ").alias("before"),
-                ),
-            ),
+    """``doc_id, text_hash, place, candidate`` and the features of every finding; ``place`` counts a text's findings from 0."""
+    found = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), *_cut(F.col("text")))
+    each = F.transform(
+        F.col("matches"),
+        lambda match, i: F.struct(
+            i.alias("place"), match.alias("match"),
+            F.concat(F.coalesce(F.get("matches", i - 1), F.lit("")), F.get("pieces", i)).alias("before"),
         ),
-        lambda found: found.isNotNull(),
     )
-    found = documents.select("doc_id", words.alias("words")).select("doc_id", F.inline(long_ones))
-    found = found.withColumn("candidate", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))))
-    lead = F.concat_ws(" ", "before", F.split_part("word", "candidate", F.lit(1)))
+    found = found.select("doc_id", "text_hash", F.inline(each)).withColumn("name", _name(F.col("match")))
+    found = found.withColumn("candidate", F.expr("substring(match, length(name) + 1)"))
+    # The two words before, and what is written right before the candidate.
+    words = F.split("before", r"[ \t-\r]+")
+    lead = F.when(F.col("name") != "", F.col("name")).otherwise(F.array_join(F.slice(words, -F.least(F.size(words), F.lit(3)), 3), " "))
+    found = found.withColumn("lead", lead)
     length = F.length("candidate")
 
     def share(pattern: str) -> Column:
@@ -71,22 +90,23 @@ def findings(documents: DataFrame, dictionary: list[str]) -> DataFrame:
     changes = "(?<=[0-9])(?=[^0-9])|(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[^A-Za-z0-9])(?=[A-Za-z0-9])"
     known = "|".join(sorted(dictionary, key=lambda w: (-len(w), w))) or "(?!)"
     return found.select(
-        "doc_id", "place", "candidate",
+        "doc_id", "text_hash", "place", "candidate",
         length.cast("double").alias("length"),
         share("[0-9]").alias("digits"),
         share("[A-Z]").alias("capitals"),
         share(changes).alias("changes"),
         (1 - F.length(F.regexp_replace(F.lower("candidate"), known, "")) / length).alias("covered"),
         F.col("candidate").rlike(r"^[./~]|/.*/|\.(com|org|net|html?|php|png|jpg|js|css)\b").cast("double").alias("path"),
-        lead.rlike(ASSIGNED).cast("double").alias("named"),
-        lead.rlike("[=:]").cast("double").alias("assigned"),
-        lead.rlike("[\"'`]$").cast("double").alias("quoted"),
+        ((F.col("name") != "") | F.col("lead").rlike(ASSIGNED)).cast("double").alias("named"),
+        F.col("lead").rlike("[=:]").cast("double").alias("assigned"),
+        F.col("lead").rlike("[\"'`]$").cast("double").alias("quoted"),
     )
 
 
 def presumed_secret() -> Column:
-    """Whether a finding is a named, assigned value not made of words."""
-    return (F.col("named") > 0) & (F.col("assigned") > 0) & (F.col("covered") < 0.5) & (F.col("changes") > 0.1)
+    """Whether a finding is a named, assigned value not made of words. A short one with a capital and a full stop may be a word."""
+    mixed = (F.col("length") >= SHORTEST) | (F.col("digits") > 0) | (F.col("changes") * F.col("length") > 2.5)
+    return (F.col("named") > 0) & (F.col("assigned") > 0) & (F.col("covered") < 0.5) & (F.col("changes") > 0.1) & mixed
 
 
 def presumed_labels(found: DataFrame) -> DataFrame:
@@ -106,16 +126,19 @@ def train(labelled: DataFrame, most: int = TRAINED_FINDINGS) -> PipelineModel |
 
 
 def judge(found: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """``doc_id, place, candidate, score, secret``: how likely each finding is real. Without a model, presumed secrets are."""
-    if model is None:
-        scored = found.withColumn("score", presumed_secret().cast("double"))
-    else:
-        scored = model.transform(found).withColumn("score", vector_to_array("probability")[1])
-    return scored.select("doc_id", "place", "candidate", "score", (F.col("score") >= 0.5).alias("secret"))
+    """``doc_id, text_hash, place, candidate, score, secret``: how likely each finding is real.
+
+    Presumed secrets are; the model judges the others. Without a model, these are harmless.
+    """
+    scored = found.withColumn("judged", F.lit(0.0))
+    if model is not None:
+        scored = model.transform(found).withColumn("judged", vector_to_array("probability")[1])
+    scored = scored.withColumn("score", F.when(presumed_secret(), 1.0).otherwise(F.col("judged")))
+    return scored.select("doc_id", "text_hash", "place", "candidate", "score", (F.col("score") >= 0.5).alias("secret"))
 
 
 def scan(documents: DataFrame, work: Workspace) -> DataFrame:
-    """Find and judge every long token of the documents; intermediate tables go to ``work``."""
+    """Find and judge every named value and long token of the documents; intermediate tables go to ``work``."""
     documents = documents.select("doc_id", "text")
     found = work.table(findings(documents, common_words(documents)), "findings")
     return judge(found, train(presumed_labels(found)))
@@ -124,21 +147,26 @@ def scan(documents: DataFrame, work: Workspace) -> DataFrame:
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every finding with its score, the candidate as a digest so that the report gives no secret away."""
     with Workspace(spark, "secrets") as work:
-        judged = scan(read_table(spark, tables_dir, "documents"), work)
+        judged = scan(read_table(spark, tables_dir, "documents"), work).drop("text_hash")
         return judged.withColumn("candidate", F.sha2("candidate", 256)).withColumnRenamed("candidate", "candidate_sha256").checkpoint()
 
 
 def mask_secrets(documents: DataFrame) -> DataFrame:
-    """The documents with every secret in their text replaced; other columns stay."""
+    """The documents with every secret in their text replaced where it stands; other columns stay."""
     with Workspace(documents.sparkSession, "secrets") as work:
-        secrets = scan(documents, work).where("secret AND doc_id IS NOT NULL").groupBy("doc_id")
-        # Longest first, in case one secret holds another.
-        order = F.array_sort(F.collect_set(F.struct(-F.length("candidate"), "candidate")))
-        secrets = secrets.agg(F.transform(order, lambda s: s.candidate).alias("_secrets"))
-        secrets = secrets.withColumnRenamed("doc_id", "_id").checkpoint()
-    masked = F.aggregate("_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(MASK)))
-    joined = documents.join(secrets, F.col("doc_id") == F.col("_id"), "left")
+        # By text as well as id: ids may be missing or repeated.
+        judged = scan(documents, work).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+        judged = judged.agg(F.array_sort(F.collect_set(F.struct("place", "secret"))).alias("_judged"))
+        judged = judged.where(F.exists("_judged", lambda finding: finding.secret)).checkpoint()
+    pieces, matches = _cut(F.col("text"))
+
+    def masked(part: Column) -> Column:
+        match = F.when(part._judged.secret, F.concat(_name(part.matches), F.lit(MASK))).otherwise(part.matches)
+        return F.concat(part.pieces, F.coalesce(match, F.lit("")))
+
+    text = F.array_join(F.transform(F.arrays_zip(pieces, matches, "_judged"), masked), "")
+    joined = documents.join(judged, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
     return joined.select(*[
-        F.when(F.col("_id").isNull(), F.col("text")).otherwise(masked).alias("text") if c == "text" else documents[c]
+        F.when(F.col("_hash").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else documents[c]
         for c in documents.columns
     ])
