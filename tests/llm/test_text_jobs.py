@@ -147,3 +147,10 @@ def test_mix_meets_targets_and_keeps_order(documents, texts):
     assert all(taken[i] <= 3 * size[i] for i in size)
     assert abs(sum(taken.values()) - sum(size.values())) <= 5
     assert hashlib.sha256(repr(uses).encode()).digest() == hashlib.sha256(repr(mixing.training_order(documents).collect()).encode()).digest()
+
+
+def test_rows_without_an_id_of_their_own_are_all_used(spark):
+    texts = [f"tide {i} ebbe" for i in range(40)]
+    rows = [(None if i < 20 else 7, text, "x") for i, text in enumerate(texts)]
+    uses = mixing.training_order(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert sorted(u.text for u in uses.collect()) == sorted(texts)
