@@ -93,6 +93,15 @@ def test_toxicity_is_learned_from_labels(spark):
     assert toxicity.without_toxic(documents, labels.where("toxic = 0")).count() == documents.count()
 
 
+def test_a_bounded_sample_keeps_the_share_of_toxic_texts(spark):
+    # One text for all: only the labels' share, one in ten, tells how likely it is toxic.
+    documents = spark.range(1000).selectExpr("id AS doc_id", "'tide and ebbe' AS text")
+    labels = documents.selectExpr("doc_id", "CAST(doc_id % 10 = 0 AS int) AS toxic")
+    model = toxicity.train(documents, labels, per_class=50)
+    score = documents.limit(1).select(model.score(documents.text)).first()[0]
+    assert abs(score - 0.1) < 0.01
+
+
 def test_secrets_are_masked_and_words_are_not(spark):
     rng = random.Random(2)
     # Made-up tokens and long made-up words.

@@ -7,7 +7,8 @@ features. Only n-grams whose ratio stands clear of chance are kept, so a text
 of any length is scored on the few n-grams that say something.
 
 Training reads at most ``MOST_PER_CLASS`` labelled texts of each class, chosen
-by a hash of their id; scoring reads every text whole. Upper-case ASCII letters
+by a hash of their id, and the intercept is set back to the classes' true shares;
+scoring reads every text whole. Upper-case ASCII letters
 count as lower case. Null and empty texts have no features and get the score of
 the intercept alone. Labels that are null, or whose id is null, are not learned
 from; where an id is labelled twice, the higher label counts.
@@ -88,8 +89,11 @@ class ToxicityModel(NamedTuple):
         return F.arrow_udf(scores, "double")(text)
 
 
-def _sample(labels: DataFrame, per_class: int) -> DataFrame:
-    """``doc_id, toxic``: a bounded number of labelled ids of each class, the same on every run."""
+def _sample(labels: DataFrame, per_class: int) -> tuple[DataFrame, float]:
+    """``doc_id, toxic``: a bounded number of labelled ids of each class, the same on every run.
+
+    Also by how much the sample raises the log-odds of being toxic.
+    """
     known = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         .groupBy("doc_id")
@@ -97,16 +101,19 @@ def _sample(labels: DataFrame, per_class: int) -> DataFrame:
         .withColumn("turn", F.xxhash64("doc_id"))
     )
     toxic, other = (known.where(F.col("toxic") == c).orderBy("turn", "doc_id").limit(per_class) for c in (1, 0))
-    return toxic.unionAll(other).select("doc_id", "toxic")
+    size = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    rates = [min(1.0, per_class / size.get(c, 1)) for c in (1, 0)]
+    return toxic.unionAll(other).select("doc_id", "toxic"), float(np.log(rates[0] / rates[1]))
 
 
 def train(documents: DataFrame, labels: DataFrame, per_class: int = MOST_PER_CLASS) -> ToxicityModel:
     """Fit the classifier to the labelled documents. Without n-grams that tell the classes apart, it only knows their share."""
     # At most 2 * per_class ids and labels.
-    sample = F.broadcast(_sample(labels, per_class))
+    sample, raised = _sample(labels, per_class)
     with Workspace(documents.sparkSession, "toxicity-sample") as work:
-        rows = documents.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic")
-        return _fit(work.table(rows, "texts"), work)
+        rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
+        model = _fit(work.table(rows, "texts"), work)
+    return model._replace(intercept=model.intercept - raised)
 
 
 def _fit(rows: DataFrame, work: Workspace) -> ToxicityModel:
