@@ -93,6 +93,15 @@ def test_toxicity_is_learned_from_labels(spark):
     assert toxicity.without_toxic(documents, labels.where("toxic = 0")).count() == documents.count()
 
 
+def test_rare_toxic_words_count(spark):
+    # Made-up insults: one in most toxic texts, another in four of them.
+    rows = [(i, f"{t} {'zwumpix' if i % 90 == 0 else 'grobvik'}" if c else t) for i, t, c in made_up_comments(360) for t in [t.replace("grobvik", "tarimo").replace("snarfel", "nelumo")]]
+    documents = spark.createDataFrame([*rows, (900, rows[1][1] + " zwumpix"), (901, rows[2][1])], "doc_id bigint, text string")
+    labels = documents.where("doc_id < 900").selectExpr("doc_id", "CAST(doc_id % 3 = 0 AS int) AS toxic")
+    kept = {r.doc_id for r in toxicity.without_toxic(documents, labels).collect()}
+    assert 900 not in kept and 901 in kept
+
+
 def test_a_bounded_sample_keeps_the_share_of_toxic_texts(spark):
     # One text for all: only the labels' share, one in ten, tells how likely it is toxic.
     documents = spark.range(1000).selectExpr("id AS doc_id", "'tide and ebbe' AS text")

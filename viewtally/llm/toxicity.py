@@ -3,8 +3,9 @@
 Each n-gram counts as present or absent in a text. Its naive Bayes log-count
 ratio (how much likelier it is in toxic than in other labelled texts) scales
 the feature, and a regularised logistic regression is fitted on the scaled
-features. Only n-grams whose ratio stands clear of chance are kept, so a text
-of any length is scored on the few n-grams that say something.
+features. All n-grams that occur in at least ``LEAST_TEXTS`` texts are learned
+from. A ratio counts the more the further it stands clear of chance, without a
+cut, so that rare toxic words get their weight and noise gets little.
 
 Training reads at most ``MOST_PER_CLASS`` labelled texts of each class, chosen
 by a hash of their id, and the intercept is set back to the classes' true shares;
@@ -16,13 +17,11 @@ from; where an id is labelled twice, the higher label counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +36,15 @@ SIZES = (4, 5, 6)
 SLICE = 1 << 18
 #: N-grams are hashed into 2**BUCKET_BITS features.
 BUCKET_BITS = 20
-#: How many standard errors a log-count ratio must lie from 0, and how many of the clearest n-grams are learned from.
+#: An n-gram of a single text says nothing about others.
+LEAST_TEXTS = 2
+#: At so many standard errors from 0, a log-count ratio counts half.
 CLEAR = 3.0
-MOST_FEATURES = 20_000
 RIDGE = 1e-4
+#: The fit ends when a step lowers the mean loss by less than this, or after so many steps.
+LEAST_GAIN, MOST_STEPS = 1e-5, 100
+#: Tasks of a step of the fit; each sends one gradient of 2**BUCKET_BITS numbers.
+FIT_TASKS = 8
 
 
 def _buckets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,6 +120,34 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = MOST_PER_CLA
     return model._replace(intercept=model.intercept - raised)
 
 
+def _descend(cost: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray) -> np.ndarray:
+    """Where ``cost``, which gives a value and its gradient, is least: limited-memory BFGS."""
+    value, slope = cost(at)
+    moves: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(MOST_STEPS):
+        way, shares = slope.copy(), []
+        for step, turn in reversed(moves):
+            shares.append((step @ way) / (step @ turn))
+            way -= shares[-1] * turn
+        way *= (moves[-1][0] @ moves[-1][1]) / (moves[-1][1] @ moves[-1][1]) if moves else 1 / max(1.0, np.linalg.norm(slope))
+        for (step, turn), share in zip(moves, reversed(shares), strict=True):
+            way += (share - (turn @ way) / (step @ turn)) * step
+        length, descent = 1.0, slope @ way
+        after, changed = cost(at - way)
+        while after > value - 1e-4 * length * descent and length > 1e-6:
+            length /= 4
+            after, changed = cost(at - length * way)
+        if after >= value:
+            break
+        step, turn, gain = -length * way, changed - slope, value - after
+        at, value, slope = at + step, after, changed
+        if step @ turn > 0:
+            moves = [*moves[-4:], (step, turn)]
+        if gain < LEAST_GAIN:
+            break
+    return at
+
+
 def _fit(rows: DataFrame, work: Workspace) -> ToxicityModel:
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,41 +169,61 @@ def _fit(rows: DataFrame, work: Workspace) -> ToxicityModel:
 
     size = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     texts = size.get(0, 0), size.get(1, 0)
-    ratio, clear = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS, dtype=bool)
+    ratio = np.zeros(1 << BUCKET_BITS)
+    start = float(np.log((texts[1] + 0.5) / (texts[0] + 0.5)))
     if all(texts):
         by_feature = rows.mapInArrow(counts, "feature bigint, other bigint, toxic bigint").groupBy("feature")
-        other, toxic = F.sum("other") + 0.5, F.sum("toxic") + 0.5
-        ratios = by_feature.agg(
-            (F.log(toxic / (texts[1] + 1)) - F.log(other / (texts[0] + 1))).alias("ratio"),
-            (CLEAR * F.sqrt(1 / toxic + 1 / other)).alias("chance"),
-        )
-        clearest = F.desc(F.abs("ratio") / F.col("chance"))
-        told = ratios.where("abs(ratio) > chance").orderBy(clearest, "feature").limit(MOST_FEATURES).select("feature", "ratio").toArrow()
-        feature = told.column("feature").to_numpy()
-        ratio[feature], clear[feature] = told.column("ratio").to_numpy(), True
-    if not clear.any():
-        return ToxicityModel(ratio, float(np.log((texts[1] + 0.5) / (texts[0] + 0.5))))
-
-    scale, number = ratio[clear], np.cumsum(clear) - 1
+        seen = by_feature.agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).where(F.col("other") + F.col("toxic") >= LEAST_TEXTS)
+        # One text more, shared by the classes as all texts are: what is not seen has a ratio of 0.
+        share = texts[1] / sum(texts)
+        toxic, other = F.col("toxic") + share, F.col("other") + 1 - share
+        odds = F.log(toxic / other) - float(np.log(texts[1] / texts[0]))
+        clear = (odds * odds / (1 / toxic + 1 / other)) ** 2
+        odds = odds * clear / (clear + CLEAR**4)
+        # One row for each feature at most, whatever the number of texts.
+        told = seen.select("feature", odds.alias("ratio")).where("ratio != 0").toArrow()
+        ratio[told.column("feature").to_numpy()] = told.column("ratio").to_numpy()
+    used = ratio != 0
+    if not used.any():
+        return ToxicityModel(ratio, start)
 
     def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column("text"), SLICE):
-                owner, feature = _present(part, clear)
-                found = list_column(number[feature], np.searchsorted(owner, np.arange(len(part) + 1)))
+                owner, feature = _present(part, used)
+                found = list_column(feature.astype(np.int32), np.searchsorted(owner, np.arange(len(part) + 1)))
                 yield pa.RecordBatch.from_arrays([found, batch.column("toxic")[part.rows]], ["found", "toxic"])
 
-    @F.udf(VectorUDT())
-    def scaled(found):
-        return Vectors.sparse(len(scale), found, scale[found])
-
-    # Written first, so that no task needs two Python workers at once.
-    found = work.table(rows.mapInArrow(telling, "found array<bigint>, toxic int"), "features")
-    sample = found.select("toxic", scaled("found").alias("features"))
-    fitted = LogisticRegression(labelCol="toxic", regParam=RIDGE, standardization=False).fit(sample)
-    weights = np.zeros(1 << BUCKET_BITS)
-    weights[clear] = fitted.coefficients.toArray() * scale
-    return ToxicityModel(weights, fitted.intercept)
+    # Sorted numbers take little room as differences.
+    packed = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+    found = work.table(rows.mapInArrow(telling, "found array<int>, toxic int"), "features", **packed).coalesce(FIT_TASKS)
+
+    def cost(at: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean log loss with the ridge penalty, by the weights of the scaled features and the intercept."""
+        weights, intercept = (at[:-1] * ratio).astype(np.float32), at[-1]
+
+        def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            loss, slope = 0.0, np.zeros(len(weights) + 1)
+            for batch in batches:
+                # Slices bound what is held beside the batch.
+                for first in range(0, len(batch), 256):
+                    part = batch.slice(first, 256)
+                    feature, number = part.column("found").flatten().to_numpy(), part.column("found").value_lengths().to_numpy()
+                    owner, toxic = np.repeat(np.arange(len(part)), number), part.column("toxic").to_numpy()
+                    logit = np.bincount(owner, weights[feature], minlength=len(part)) + intercept
+                    loss += np.logaddexp(0, np.where(toxic == 1, -logit, logit)).sum()
+                    error = 1 / (1 + np.exp(-np.clip(logit, -30, 30))) - toxic
+                    slope[:-1] += np.bincount(feature, error[owner], minlength=len(weights))
+                    slope[-1] += error.sum()
+            yield pa.RecordBatch.from_pydict({"loss": [loss], "slope": [slope.astype(np.float32).tobytes()]})
+
+        parts = found.mapInArrow(losses, "loss double, slope binary").toArrow()
+        slope = sum(np.frombuffer(part.as_buffer(), np.float32).astype(float) for part in parts.column("slope")) / sum(texts)
+        slope[:-1] = slope[:-1] * ratio + RIDGE * at[:-1]
+        return sum(parts.column("loss").to_pylist()) / sum(texts) + RIDGE / 2 * float(at[:-1] @ at[:-1]), slope
+
+    fitted = _descend(cost, np.append(np.zeros(len(ratio)), start))
+    return ToxicityModel(fitted[:-1] * ratio, float(fitted[-1]))
 
 
 def held_out() -> Column:
