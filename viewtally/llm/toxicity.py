@@ -186,12 +186,13 @@ def _fit(rows: DataFrame, work: Workspace) -> ToxicityModel:
     used = ratio != 0
     if not used.any():
         return ToxicityModel(ratio, start)
+    scale, place = ratio[used], (np.cumsum(used) - 1).astype(np.int32)
 
     def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column("text"), SLICE):
                 owner, feature = _present(part, used)
-                found = list_column(feature.astype(np.int32), np.searchsorted(owner, np.arange(len(part) + 1)))
+                found = list_column(place[feature], np.searchsorted(owner, np.arange(len(part) + 1)))
                 yield pa.RecordBatch.from_arrays([found, batch.column("toxic")[part.rows]], ["found", "toxic"])
 
     # Sorted numbers take little room as differences.
@@ -200,9 +201,11 @@ def _fit(rows: DataFrame, work: Workspace) -> ToxicityModel:
 
     def cost(at: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean log loss with the ridge penalty, by the weights of the scaled features and the intercept."""
-        weights, intercept = (at[:-1] * ratio).astype(np.float32), at[-1]
+        sent = work.spark.sparkContext.broadcast((at[:-1] * scale).astype(np.float32))
+        intercept = at[-1]
 
         def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            weights = sent.value
             loss, slope = 0.0, np.zeros(len(weights) + 1)
             for batch in batches:
                 # Slices bound what is held beside the batch.
@@ -218,12 +221,15 @@ def _fit(rows: DataFrame, work: Workspace) -> ToxicityModel:
             yield pa.RecordBatch.from_pydict({"loss": [loss], "slope": [slope.astype(np.float32).tobytes()]})
 
         parts = found.mapInArrow(losses, "loss double, slope binary").toArrow()
+        # Weights of past steps would pile up on disk.
+        sent.destroy()
         slope = sum(np.frombuffer(part.as_buffer(), np.float32).astype(float) for part in parts.column("slope")) / sum(texts)
-        slope[:-1] = slope[:-1] * ratio + RIDGE * at[:-1]
+        slope[:-1] = slope[:-1] * scale + RIDGE * at[:-1]
         return sum(parts.column("loss").to_pylist()) / sum(texts) + RIDGE / 2 * float(at[:-1] @ at[:-1]), slope
 
-    fitted = _descend(cost, np.append(np.zeros(len(ratio)), start))
-    return ToxicityModel(fitted[:-1] * ratio, float(fitted[-1]))
+    fitted = _descend(cost, np.append(np.zeros(len(scale)), start))
+    ratio[used] = fitted[:-1] * scale
+    return ToxicityModel(ratio, float(fitted[-1]))
 
 
 def held_out() -> Column:
