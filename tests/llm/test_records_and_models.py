@@ -90,7 +90,10 @@ def test_toxicity_is_learned_from_labels(spark):
     unseen = [(i, c) for i, _, c in rows if i >= 450]
     assert sum((i in kept) == (c == 0) for i, c in unseen) >= 0.97 * len(unseen)
     assert {900, 901} <= kept
-    assert toxicity.without_toxic(documents, labels.where("toxic = 0")).count() == documents.count()
+    # Labels of one class alone, or none, tell nothing.
+    for few in ("toxic = 0", "toxic = 1", "false"):
+        assert toxicity.without_toxic(documents, labels.where(few)).count() == documents.count()
+    assert toxicity.without_toxic(documents.limit(0), labels).count() == 0
 
 
 def test_rare_toxic_words_count(spark):

@@ -2,22 +2,27 @@
 
 Each n-gram counts as present or absent in a text. Its naive Bayes log-count
 ratio (how much likelier it is in toxic than in other labelled texts) scales
-the feature, and a regularised logistic regression is fitted on the scaled
-features. All n-grams that occur in at least ``LEAST_TEXTS`` texts are learned
-from. A ratio counts the more the further it stands clear of chance, without a
-cut, so that rare toxic words get their weight and noise gets little.
+the feature, and a logistic regression is fitted on the scaled features. All
+n-grams that occur in at least ``LEAST_TEXTS`` texts are learned from. A ratio
+counts the more the further it stands clear of chance, without a cut, so that
+rare toxic words get their weight and noise gets little.
+
+The regression is fitted in a few rounds. In each, every task goes over its share
+of the texts several times, correcting the weights text by text, and the weights
+of all tasks are averaged.
 
 Training reads at most ``MOST_PER_CLASS`` labelled texts of each class, chosen
 by a hash of their id, and the intercept is set back to the classes' true shares;
-scoring reads every text whole. Upper-case ASCII letters
-count as lower case. Null and empty texts have no features and get the score of
-the intercept alone. Labels that are null, or whose id is null, are not learned
-from; where an id is labelled twice, the higher label counts.
+scoring reads every text whole. Upper-case ASCII letters count as lower case.
+Null and empty texts have no features and get the score of the intercept alone.
+Labels that are null, or whose id is null, are not learned from; where an id is
+labelled twice, the higher label counts. Without labelled texts of both classes
+nothing can be learned, and every text scores as harmless.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,53 +30,60 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.llm.textkernel import Rolling, Texts, byte_hashes, list_column, text_slices
+from viewtally.llm.textkernel import Texts, text_slices
 from viewtally.sources.storage import Workspace
 from viewtally.sources.tables import read_table
 
 #: Bound of the training sample: labelled texts of each class.
 MOST_PER_CLASS = 20_000
 SIZES = (4, 5, 6)
-#: Bytes of text worked on at a time; each n-gram takes some 50 bytes meanwhile.
-SLICE = 1 << 18
+#: Bytes of text worked on at a time.
+SLICE = 1 << 19
 #: N-grams are hashed into 2**BUCKET_BITS features.
 BUCKET_BITS = 20
 #: An n-gram of a single text says nothing about others.
 LEAST_TEXTS = 2
 #: At so many standard errors from 0, a log-count ratio counts half.
 CLEAR = 3.0
-RIDGE = 1e-4
-#: The fit ends when a step lowers the mean loss by less than this, or after so many steps.
-LEAST_GAIN, MOST_STEPS = 1e-5, 100
-#: Tasks of a step of the fit; each sends one gradient of 2**BUCKET_BITS numbers.
-FIT_TASKS = 8
-
-
-def _buckets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The feature of every n-gram of ``size`` characters, and the text it stands in."""
+#: Rounds of the fit, how often each task goes over its texts in one, and how many corrections few texts get at least.
+ROUNDS, PASSES, CORRECTIONS = 3, 2, 4_000
+#: How far a correction moves a text's log-odds for an error of 1, in the first round.
+STRIDE = 5.0
+#: Most tasks of the fit, each of which sends a weight for every feature, and the fewest texts worth one.
+FIT_TASKS, TASK_TEXTS = 8, 2_000
+#: The log-odds of a text when nothing is known to be toxic.
+HARMLESS = -30.0
+_FACTOR, _SPREAD = np.uint32(0x01000193), np.uint32(0x9E3779B1)
+
+
+def _features(texts: Texts) -> Iterator[np.ndarray]:
+    """The distinct features of each text: its n-grams of all sizes, hashed."""
+    data = texts.data.astype(np.uint32)
+    data[(data >= ord("A")) & (data <= ord("Z"))] += 32
     begins = np.flatnonzero((texts.data & 0xC0) != 0x80)
-    characters = byte_hashes(texts.data, lower=True)(begins, np.append(begins[1:], len(texts.data)))
-    grams = Rolling(characters, size).windows(size)
     bounds = np.searchsorted(begins, texts.bounds)
-    owner = np.repeat(np.arange(len(texts)), np.diff(bounds))[: len(grams)]
-    inside = np.arange(len(grams)) + size <= bounds[1:][owner]
-    return (grams >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)[inside], owner[inside]
-
-
-def _present(texts: Texts, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text, feature) pairs of a slice, limited to ``wanted`` features."""
-    # Texts and features fit in 32 bits together, unless the texts are very short.
-    kind = np.uint32 if len(texts) < 1 << (32 - BUCKET_BITS) else np.int64
-    found = []
-    for size in SIZES:
-        bucket, owner = _buckets(texts, size)
-        if wanted is not None:
-            keep = wanted[bucket]
-            bucket, owner = bucket[keep], owner[keep]
-        found.append(((owner << BUCKET_BITS) | bucket).astype(kind))
-    both = np.unique(np.concatenate(found))
-    both = both.astype(np.int64)
-    return both >> BUCKET_BITS, both & ((1 << BUCKET_BITS) - 1)
+    characters = (data[begins] + np.uint32(1)) * _SPREAD
+    if len(begins) < len(data):
+        ends = np.append(begins[1:], len(data))
+        for further in (1, 2, 3):
+            wide = np.flatnonzero(begins + further < ends)
+            characters[wide] = (characters[wide] ^ data[begins[wide] + further]) * _SPREAD
+    grams, hashed = [], characters
+    for size in range(2, max(SIZES) + 1):
+        hashed = hashed[:-1] * _FACTOR + characters[size - 1 :]
+        if size in SIZES:
+            spread = (hashed ^ (hashed >> np.uint32(15))) * _SPREAD
+            grams.append((size, (spread >> np.uint32(32 - BUCKET_BITS)).astype(np.int32)))
+    for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        found = np.concatenate([gram[first : max(first, last - size + 1)] for size, gram in grams])
+        found.sort()
+        new = np.ones(len(found), dtype=bool)
+        np.not_equal(found[1:], found[:-1], out=new[1:])
+        yield found.compress(new)
+
+
+def _chance(logit: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
 class ToxicityModel(NamedTuple):
@@ -83,12 +95,8 @@ class ToxicityModel(NamedTuple):
         weights, intercept = self
 
         def scores(texts: pa.Array) -> pa.Array:
-            out = [np.empty(0)]
-            for part in text_slices(texts, SLICE):
-                owner, feature = _present(part, weights != 0)
-                logit = np.bincount(owner, weights[feature], minlength=len(part)) + intercept
-                out.append(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
-            return pa.array(np.concatenate(out), pa.float64())
+            logit = [weights.take(found).sum(dtype=float) + intercept for part in text_slices(texts, SLICE) for found in _features(part)]
+            return pa.array(_chance(np.array(logit, dtype=float)), pa.float64())
 
         return F.arrow_udf(scores, "double")(text)
 
@@ -111,125 +119,78 @@ def _sample(labels: DataFrame, per_class: int) -> tuple[DataFrame, float]:
 
 
 def train(documents: DataFrame, labels: DataFrame, per_class: int = MOST_PER_CLASS) -> ToxicityModel:
-    """Fit the classifier to the labelled documents. Without n-grams that tell the classes apart, it only knows their share."""
+    """Fit the classifier to the labelled documents."""
     # At most 2 * per_class ids and labels.
     sample, raised = _sample(labels, per_class)
     with Workspace(documents.sparkSession, "toxicity-sample") as work:
         rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
-        model = _fit(work.table(rows, "texts"), work)
+        tasks = min(FIT_TASKS, sample.count() // TASK_TEXTS + 1)
+        model = _fit(work.table(rows.repartition(tasks, F.xxhash64("text")), "texts"), work)
     return model._replace(intercept=model.intercept - raised)
 
 
-def _descend(cost: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray) -> np.ndarray:
-    """Where ``cost``, which gives a value and its gradient, is least: limited-memory BFGS."""
-    value, slope = cost(at)
-    moves: list[tuple[np.ndarray, np.ndarray]] = []
-    for _ in range(MOST_STEPS):
-        way, shares = slope.copy(), []
-        for step, turn in reversed(moves):
-            shares.append((step @ way) / (step @ turn))
-            way -= shares[-1] * turn
-        way *= (moves[-1][0] @ moves[-1][1]) / (moves[-1][1] @ moves[-1][1]) if moves else 1 / max(1.0, np.linalg.norm(slope))
-        for (step, turn), share in zip(moves, reversed(shares), strict=True):
-            way += (share - (turn @ way) / (step @ turn)) * step
-        length, descent = 1.0, slope @ way
-        after, changed = cost(at - way)
-        while after > value - 1e-4 * length * descent and length > 1e-6:
-            length /= 4
-            after, changed = cost(at - length * way)
-        if after >= value:
-            break
-        step, turn, gain = -length * way, changed - slope, value - after
-        at, value, slope = at + step, after, changed
-        if step @ turn > 0:
-            moves = [*moves[-4:], (step, turn)]
-        if gain < LEAST_GAIN:
-            break
-    return at
+def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, int]]:
+    for batch in batches:
+        toxic = batch.column("toxic").to_pylist()
+        for texts in text_slices(batch.column("text"), SLICE):
+            yield from zip(_features(texts), toxic[texts.rows], strict=True)
 
 
-def _fit(rows: DataFrame, work: Workspace) -> ToxicityModel:
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_slices(batch.column("text"), SLICE):
-                owner, feature = _present(texts)
-                columns = [list_column(feature.astype(np.int32), np.searchsorted(owner, np.arange(len(texts) + 1)))]
-                yield pa.RecordBatch.from_arrays([*columns, batch.column("toxic")[texts.rows]], ["features", "toxic"])
-
+def _log_count_ratios(rows: DataFrame, toxic_texts: int, other_texts: int) -> np.ndarray:
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int64)
-        for batch in features(batches):
-            lists, toxic = batch.column("features"), batch.column("toxic").to_numpy()
-            label = np.repeat(toxic, np.diff(lists.offsets.to_numpy()))
-            for c in (0, 1):
-                seen[c] += np.bincount(lists.values.to_numpy()[label == c], minlength=1 << BUCKET_BITS)
+        seen = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int32)
+        for found, toxic in _labelled(batches):
+            seen[toxic, found] += 1
         used = np.flatnonzero(seen.any(axis=0))
-        yield pa.RecordBatch.from_pydict({"feature": used, "other": seen[0][used], "toxic": seen[1][used]})
+        yield pa.RecordBatch.from_pydict({"feature": used.astype(np.int32), "other": seen[0][used], "toxic": seen[1][used]})
+
+    by_feature = rows.mapInArrow(counts, "feature int, other int, toxic int").groupBy("feature")
+    seen = by_feature.agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).where(F.col("other") + F.col("toxic") >= LEAST_TEXTS)
+    # One text more, shared by the classes as all texts are: what is not seen has a ratio of 0.
+    share = toxic_texts / (toxic_texts + other_texts)
+    toxic, other = F.col("toxic") + share, F.col("other") + 1 - share
+    odds = F.log(toxic / other) - float(np.log(toxic_texts / other_texts))
+    clear = (odds * odds / (1 / toxic + 1 / other)) ** 2
+    ratio = (odds * clear / (clear + CLEAR**4)).cast("float")
+    # One row for each feature at most, whatever the number of texts.
+    told = seen.select("feature", ratio.alias("ratio")).where("ratio != 0").toArrow()
+    ratios = np.zeros(1 << BUCKET_BITS, dtype=np.float32)
+    ratios[told.column("feature").to_numpy()] = told.column("ratio").to_numpy()
+    return ratios
+
 
+def _fit(rows: DataFrame, work: Workspace) -> ToxicityModel:
     size = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    texts = size.get(0, 0), size.get(1, 0)
-    ratio = np.zeros(1 << BUCKET_BITS)
-    start = float(np.log((texts[1] + 0.5) / (texts[0] + 0.5)))
-    if all(texts):
-        by_feature = rows.mapInArrow(counts, "feature bigint, other bigint, toxic bigint").groupBy("feature")
-        seen = by_feature.agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).where(F.col("other") + F.col("toxic") >= LEAST_TEXTS)
-        # One text more, shared by the classes as all texts are: what is not seen has a ratio of 0.
-        share = texts[1] / sum(texts)
-        toxic, other = F.col("toxic") + share, F.col("other") + 1 - share
-        odds = F.log(toxic / other) - float(np.log(texts[1] / texts[0]))
-        clear = (odds * odds / (1 / toxic + 1 / other)) ** 2
-        odds = odds * clear / (clear + CLEAR**4)
-        # One row for each feature at most, whatever the number of texts.
-        told = seen.select("feature", odds.alias("ratio")).where("ratio != 0").toArrow()
-        ratio[told.column("feature").to_numpy()] = told.column("ratio").to_numpy()
-    used = ratio != 0
-    if not used.any():
-        return ToxicityModel(ratio, start)
-    scale, place = ratio[used], (np.cumsum(used) - 1).astype(np.int32)
-
-    def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch.column("text"), SLICE):
-                owner, feature = _present(part, used)
-                found = list_column(place[feature], np.searchsorted(owner, np.arange(len(part) + 1)))
-                yield pa.RecordBatch.from_arrays([found, batch.column("toxic")[part.rows]], ["found", "toxic"])
-
-    # Sorted numbers take little room as differences.
-    packed = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
-    found = work.table(rows.mapInArrow(telling, "found array<int>, toxic int"), "features", **packed).coalesce(FIT_TASKS)
-
-    def cost(at: np.ndarray) -> tuple[float, np.ndarray]:
-        """The mean log loss with the ridge penalty, by the weights of the scaled features and the intercept."""
-        sent = work.spark.sparkContext.broadcast((at[:-1] * scale).astype(np.float32))
-        intercept = at[-1]
-
-        def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            weights = sent.value
-            loss, slope = 0.0, np.zeros(len(weights) + 1)
-            for batch in batches:
-                # Slices bound what is held beside the batch.
-                for first in range(0, len(batch), 256):
-                    part = batch.slice(first, 256)
-                    feature, number = part.column("found").flatten().to_numpy(), part.column("found").value_lengths().to_numpy()
-                    owner, toxic = np.repeat(np.arange(len(part)), number), part.column("toxic").to_numpy()
-                    logit = np.bincount(owner, weights[feature], minlength=len(part)) + intercept
-                    loss += np.logaddexp(0, np.where(toxic == 1, -logit, logit)).sum()
-                    error = 1 / (1 + np.exp(-np.clip(logit, -30, 30))) - toxic
-                    slope[:-1] += np.bincount(feature, error[owner], minlength=len(weights))
-                    slope[-1] += error.sum()
-            yield pa.RecordBatch.from_pydict({"loss": [loss], "slope": [slope.astype(np.float32).tobytes()]})
-
-        parts = found.mapInArrow(losses, "loss double, slope binary").toArrow()
-        # Weights of past steps would pile up on disk.
+    weights = np.zeros(1 << BUCKET_BITS, dtype=np.float32)
+    if not (size.get(0) and size.get(1)):
+        return ToxicityModel(weights, HARMLESS)
+    power = _log_count_ratios(rows, size[1], size[0]) ** 2
+    intercept = float(np.log(size[1] / size[0]))
+    for turn in range(ROUNDS):
+        sent = work.spark.sparkContext.broadcast((weights, power))
+
+        def improve(batches: Iterator[pa.RecordBatch], sent=sent, intercept=intercept, turn=turn) -> Iterator[pa.RecordBatch]:
+            (weights, power), number = (sent.value[0].copy(), sent.value[1]), 0
+            held = list(batches)
+            for _ in range(max(PASSES, CORRECTIONS // max(1, sum(map(len, held))))):
+                for found, toxic in _labelled(held):
+                    number += 1
+                    own = power.take(found)
+                    # A text without telling n-grams says nothing about the weights, nor the intercept.
+                    if total := own.sum(dtype=float):
+                        step = STRIDE / (1 + turn) * (toxic - _chance(weights.take(found).sum(dtype=float) + intercept)) / (1 + total)
+                        weights[found] += np.float32(step) * own
+                        intercept += step
+            if number:
+                yield pa.RecordBatch.from_pydict({"number": [number], "weights": [weights.tobytes()], "intercept": [intercept]})
+
+        parts = rows.mapInArrow(improve, "number bigint, weights binary, intercept double").toArrow()
+        # Weights of past rounds would pile up on disk.
         sent.destroy()
-        slope = sum(np.frombuffer(part.as_buffer(), np.float32).astype(float) for part in parts.column("slope")) / sum(texts)
-        slope[:-1] = slope[:-1] * scale + RIDGE * at[:-1]
-        return sum(parts.column("loss").to_pylist()) / sum(texts) + RIDGE / 2 * float(at[:-1] @ at[:-1]), slope
-
-    fitted = _descend(cost, np.append(np.zeros(len(scale)), start))
-    ratio[used] = fitted[:-1] * scale
-    return ToxicityModel(ratio, float(fitted[-1]))
+        share = parts.column("number").to_numpy() / sum(parts.column("number").to_pylist())
+        weights = sum(np.frombuffer(own.as_buffer(), np.float32) * np.float32(s) for own, s in zip(parts.column("weights"), share, strict=True))
+        intercept = float(share @ parts.column("intercept").to_numpy())
+    return ToxicityModel(weights, intercept)
 
 
 def held_out() -> Column:
