@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+import time
 
 import numpy as np
 
@@ -63,6 +65,49 @@ def test_personal_data_spans(spark):
     assert got[2] == [] and got[3] == []
 
 
+def test_exact_spans_match_the_plain_patterns(spark):
+    rng = random.Random(8)
+    # Made-up pieces of personal data and of what resembles it.
+    pieces = ["a@b.co", "@", ".", "x_y@z-1.de", "_", "10.0.0.1", "255.256.1.1", "007.1.2.3", "4111 1111 1111 1111", "1", "-", " ", "+49 (30) 12345", "+", "é", "(", "12", "a@b"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randrange(1, 30))) for _ in range(400)]
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def fits(kind, found):
+        digits = re.sub("[^0-9]", "", found)
+        if kind == "card":
+            doubled = sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits)))
+            return 13 <= len(digits) <= 19 and doubled % 10 == 0
+        return all(int(part) <= 255 for part in found.split(".")) if kind == "ip" else kind == "email" or 9 <= len(digits) <= 15
+
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: [(personal_data.KINDS[s.kind], s["first"], s.end) for s in r.spans if s.exact] for r in personal_data.find_personal_data(documents).collect()}
+    for i, text in enumerate(texts):
+        assert found[i] == [(kind, *m.span()) for kind, pattern in patterns.items() for m in re.finditer(pattern, text) if fits(kind, m[0])]
+
+
+def test_very_long_numbers_and_names_are_read_once(spark):
+    texts = ["1.2.3." + "5" * 5_000, "1." + "7" * 1_000_000, "a" * 1_000_000 + "@", "ip 0000000255.1.1.1"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    began = time.monotonic()
+    found = {r.doc_id: len(r.spans) for r in personal_data.find_personal_data(documents).collect()}
+    assert found == {0: 0, 1: 0, 2: 0, 3: 1}
+    assert time.monotonic() - began < 30
+
+
+def test_announced_look_alikes_are_reported(spark):
+    # Made-up numbers and addresses; the look-alikes lack a country code or have a wrong check digit.
+    rows = ["card 4111 1111 1111 1111", "phone +1 (555) 010-7713", "mail a.b@mail.example.com"] * 30
+    rows += ["please call (555) 010-7714", "credit card 4111 1111 1111 1112", "order 9999 9999 9999 9998", "serial 555-010-7714"] * 5
+    documents = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    found = {rows[r.doc_id]: len(r.spans) for r in personal_data.find_personal_data(documents).collect()}
+    assert found == {text: int(not text.startswith(("order", "serial"))) for text in rows}
+
+
 def test_labeler_reliabilities_follow_agreement():
     votes = np.array([[2, 2, 2], [2, 2, 1], [0, 1, 0], [0, 1, 1]])
     likely = personal_data.reliabilities(votes, np.array([50, 50, 50, 50]))

@@ -3,8 +3,8 @@
 Well-formed e-mail addresses, IP addresses, card numbers and telephone numbers
 are always reported. Looser look-alikes (a card number with a wrong check digit, a
 telephone number without a country code, an address without a domain ending) are
-judged by labelers that each vote yes, no, or not at all: the strict pattern, a
-gazetteer of endings, issuer prefixes and area codes, and the words before the
+judged by labelers that each vote yes, no, or not at all: the exact pattern (which
+votes on no look-alike), a gazetteer of endings, issuer prefixes and area codes, and the words before the
 span. Expectation-maximisation over all spans of the corpus estimates how reliable
 each labeler is, and with it how likely each span is personal data. A logistic
 classifier learns these likelihoods from votes and the shape of the span, and
@@ -30,18 +30,19 @@ from viewtally.sources.storage import Workspace
 from viewtally.sources.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Exact patterns by kind.
+#: Exact patterns by kind. Where a run of characters may begin a span, the pattern takes the run even if no
+#: "rest" follows, so that very long runs are read once and not again from each of their characters.
 PATTERNS = {
-    "email": re.compile(rb"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(rb"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
-    "card": re.compile(rb"[0-9]([\x20-]?[0-9])+"),
-    "phone": re.compile(rb"\+[0-9][\x20().0-9-]+[0-9]"),
+    "email": re.compile(rb"[A-Za-z0-9._%+-]++(?P<rest>@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?+"),
+    "ip": re.compile(rb"[0-9]++(?P<rest>(?:\.[0-9]++){3})?+"),
+    "card": re.compile(rb"[0-9](?P<rest>(?:[\x20-]?[0-9])++)"),
+    "phone": re.compile(rb"\+[0-9](?P<rest>[\x20().0-9-]+[0-9])"),
 }
 #: Look-alikes by kind, where they differ from the exact pattern.
 LOOSE = {
-    "email": re.compile(rb"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+"),
+    "email": re.compile(rb"[A-Za-z0-9._%+-]++(?P<rest>@[A-Za-z0-9-]++)?+"),
     "card": PATTERNS["card"],
-    "phone": re.compile(rb"\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4}"),
+    "phone": re.compile(rb"\(?[0-9]{2,4}\)?(?P<rest>[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4})"),
 }
 #: Characters that a kind's patterns can match, a character they need, and the least number of digits.
 RUNS = {
@@ -81,7 +82,8 @@ def well_formed(kind: str, found: bytes) -> bool:
     """What the exact pattern leaves to check."""
     digits = re.sub(rb"[^0-9]", b"", found)
     if kind == "ip":
-        return all(int(part) <= 255 for part in found.split(b"."))
+        parts = [part.lstrip(b"0") for part in found.split(b".")]
+        return all(len(part) < 3 or len(part) == 3 and part <= b"255" for part in parts)
     if kind == "card":
         return 13 <= len(digits) <= 19 and luhn(digits)
     return kind == "email" or 9 <= len(digits) <= 15
@@ -111,7 +113,8 @@ def _runs(texts: Texts, kind: str) -> Iterator[tuple[int, int, int]]:
 def _pattern(kind: str, found: bytes, before: bytes, after: bytes, exact: bool) -> int:
     """Votes (0 no, 1 none, 2 yes) and shape bits of a span, as one small number."""
     context = 2 if ANNOUNCED[kind].search(before) else 0 if OTHERWISE.search(before) else 1
-    votes = [2 if exact else 0, 2 if GAZETTEER[kind].search(found) else 1, context]
+    # The exact pattern has no say in look-alikes: all of them miss it.
+    votes = [2 if exact else 1, 2 if GAZETTEER[kind].search(found) else 1, context]
     digits = re.sub(rb"[^0-9]", b"", found)
     shape = [bool(re.search(rb"[\x20().-]", found)), len(set(digits)) > 4, not (before[-1:].isalnum() or after[:1].isalnum())]
     code = 0
@@ -143,7 +146,7 @@ def candidate_spans(documents: DataFrame) -> DataFrame:
                         for start, end, text in runs[kind]:
                             for match in pattern.finditer(data, start, end):
                                 low, high = match.span()
-                                if not (well_formed if exact else _plausible)(kind, match[0]) or not exact and taken[low:high].any():
+                                if match["rest"] is None or not (well_formed if exact else _plausible)(kind, match[0]) or not exact and taken[low:high].any():
                                     continue
                                 taken[low:high] = True
                                 before = data[max(low - CONTEXT_BYTES, texts.bounds[text]) : low]
