@@ -191,6 +191,8 @@ def test_named_values_are_masked_whatever_their_form(spark):
         ("/harbour/tables/ebbe?token=q1w2&to=token", "/harbour/tables/ebbe?token=[secret]"),
         ("the author: Smith, password: Please enter", "the author: Smith, password: Please enter"),
     ]
+    harmless = ["token: 2021-05-03", "password = os.environ[DB_PASS1]", "auth: https://tide.example.com/a1b2/c3", "api_key=${API_KEY_2}"]
+    forms += [(text, text) for text in harmless]
     schema = "doc_id bigint, text string"
     few = spark.createDataFrame([(None, text) for text, _ in forms], schema)
     assert {r.text for r in secrets.mask_secrets(few).collect()} == {masked for _, masked in forms}

@@ -5,11 +5,13 @@ whatever its length and characters, up to a blank or quote. So is every other ru
 of ``SHORTEST`` or more characters that a key or token could hold; a name and the
 ``=`` or ``:`` before a value are not part of it. The forest looks at its length, how often its kind of character
 changes, how much of it common words of the corpus cover, whether it looks like a
-path or address, and the words before it. It is trained on labelled findings;
-``presumed_labels`` stands in for a reviewer where there are none: a value assigned
-to a name such as ``token`` is a secret unless it is made of words, and a token
-that nothing assigns is none. Values that this rule calls secrets are masked even
-if the forest has seen none of their length or kind.
+path or address, and the words before it. It is trained on labelled findings, and
+only what it takes for a secret is one. ``presumed_labels`` stands in for a reviewer
+where there are none: a value assigned to a name such as ``token`` is a secret unless
+it is made of words, and a token that nothing assigns is none. Where findings of only
+one label exist, there is no forest and this rule decides. Dates, addresses without a
+query, and references to where a value is kept (``os.environ[...]``, ``${NAME}``) are
+never secrets.
 
 Everything runs as DataFrame expressions and Spark ML, without Python workers. Null
 and empty texts have no findings. Documents are kept whole: ``mask_secrets`` only
@@ -41,11 +43,16 @@ _NAME = (
 ASSIGNMENT = rf"(?i){_RUN}*{_NAME}{_RUN}*+[\"'`]?+\s*+[=:]++>?+\s*+[\"'`]?+(?:(?:bearer|basic|token)\s++)?+[\"'`]?+(?=[^\s\"'`])"
 #: A named value with its name, or a long token; both start where a run of their characters starts.
 FINDING = rf"(?<!{_RUN})(?:{ASSIGNMENT}[^\s\"'`]+|{_RUN}{{{SHORTEST},}}+(?:={{1,2}}(?!{_RUN}))?)"
+#: Values that give nothing away: dates and times, addresses without credentials or a query, and references to variables.
+HARMLESS = (
+    r"^(?:\d{4}-\d\d?-\d\d?(?:T[\d:.+Z-]*)?|https?://[^\s?@]*"
+    r"|(?i:os|process|env|environ|getenv|system|config|settings|secrets|self|vars?)[.(\[].*|[$%]?[{(<\[].*[})>\]]|\$[A-Za-z_]\w*)[,;.)}\]]*$"
+)
 #: Bound of the dictionary: the most frequent words of three to six letters.
 DICTIONARY_WORDS = 400
 #: Bound of the training sample, for each label.
 TRAINED_FINDINGS = 20_000
-FEATURES = ["length", "digits", "capitals", "changes", "covered", "path", "named", "assigned", "quoted"]
+FEATURES = ["length", "digits", "capitals", "changes", "covered", "path", "named", "assigned", "quoted", "harmless"]
 MASK = "[secret]"
 
 
@@ -100,18 +107,19 @@ def findings(documents: DataFrame, dictionary: list[str]) -> DataFrame:
         ((F.col("name") != "") | F.col("lead").rlike(ASSIGNED)).cast("double").alias("named"),
         F.col("lead").rlike("[=:]").cast("double").alias("assigned"),
         F.col("lead").rlike("[\"'`]$").cast("double").alias("quoted"),
+        F.col("candidate").rlike(HARMLESS).cast("double").alias("harmless"),
     )
 
 
 def presumed_secret() -> Column:
     """Whether a finding is a named, assigned value not made of words. A short one with a capital and a full stop may be a word."""
     mixed = (F.col("length") >= SHORTEST) | (F.col("digits") > 0) | (F.col("changes") * F.col("length") > 2.5)
-    return (F.col("named") > 0) & (F.col("assigned") > 0) & (F.col("covered") < 0.5) & (F.col("changes") > 0.1) & mixed
+    return (F.col("harmless") == 0) & (F.col("named") > 0) & (F.col("assigned") > 0) & (F.col("covered") < 0.5) & (F.col("changes") > 0.1) & mixed
 
 
 def presumed_labels(found: DataFrame) -> DataFrame:
     """Label findings without a reviewer: 1 for presumed secrets, 0 where nothing is assigned or words are."""
-    harmless = (F.col("assigned") == 0) | (F.col("covered") >= 0.5)
+    harmless = (F.col("harmless") > 0) | (F.col("assigned") == 0) | (F.col("covered") >= 0.5)
     return found.withColumn("label", F.when(presumed_secret(), 1.0).when(harmless, 0.0)).where("label IS NOT NULL")
 
 
@@ -126,14 +134,11 @@ def train(labelled: DataFrame, most: int = TRAINED_FINDINGS) -> PipelineModel |
 
 
 def judge(found: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """``doc_id, text_hash, place, candidate, score, secret``: how likely each finding is real.
-
-    Presumed secrets are; the model judges the others. Without a model, these are harmless.
-    """
-    scored = found.withColumn("judged", F.lit(0.0))
-    if model is not None:
-        scored = model.transform(found).withColumn("judged", vector_to_array("probability")[1])
-    scored = scored.withColumn("score", F.when(presumed_secret(), 1.0).otherwise(F.col("judged")))
+    """``doc_id, text_hash, place, candidate, score, secret``: how likely each finding is real; without a model, by the presumption."""
+    if model is None:
+        scored = found.withColumn("score", presumed_secret().cast("double"))
+    else:
+        scored = model.transform(found).withColumn("score", F.when(F.col("harmless") > 0, 0.0).otherwise(vector_to_array("probability")[1]))
     return scored.select("doc_id", "text_hash", "place", "candidate", "score", (F.col("score") >= 0.5).alias("secret"))
 
 
