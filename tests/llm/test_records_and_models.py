@@ -194,8 +194,8 @@ def test_named_values_are_masked_whatever_their_form(spark):
     harmless = ["token: 2021-05-03", "password = os.environ[DB_PASS1]", "auth: https://tide.example.com/a1b2/c3", "api_key=${API_KEY_2}"]
     forms += [(text, text) for text in harmless]
     schema = "doc_id bigint, text string"
-    few = spark.createDataFrame([(None, text) for text, _ in forms], schema)
+    few = spark.createDataFrame([(None, text) for text, _ in forms], schema).selectExpr("*", "'x' AS _id", "'y' AS _hash", "'z' AS _judged")
     assert {r.text for r in secrets.mask_secrets(few).collect()} == {masked for _, masked in forms}
     # The same beside many secrets of one form, which a forest is trained on.
-    many = few.unionAll(spark.createDataFrame([(i, f'tide token = "{t}" and {"tideebbe" * 3}') for i, t in enumerate(tokens)], schema))
+    many = few.select("doc_id", "text").unionAll(spark.createDataFrame([(i, f'tide token = "{t}" and {"tideebbe" * 3}') for i, t in enumerate(tokens)], schema))
     assert {r.text for r in secrets.mask_secrets(many).where("doc_id IS NULL").collect()} == {masked for _, masked in forms}

@@ -152,5 +152,8 @@ def test_mix_meets_targets_and_keeps_order(documents, texts):
 def test_rows_without_an_id_of_their_own_are_all_used(spark):
     texts = [f"tide {i} ebbe" for i in range(40)]
     rows = [(None if i < 20 else 7, text, "x") for i, text in enumerate(texts)]
-    uses = mixing.training_order(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
-    assert sorted(u.text for u in uses.collect()) == sorted(texts)
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    # Further columns stay, whatever their names.
+    documents = documents.selectExpr("*", "text AS used", "text AS `row`", "text AS document")
+    uses = mixing.training_order(documents).collect()
+    assert sorted(u.text for u in uses) == sorted(texts) and all(u.text == u.used == u.row == u.document for u in uses)

@@ -170,8 +170,8 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
         return F.concat(part.pieces, F.coalesce(match, F.lit("")))
 
     text = F.array_join(F.transform(F.arrays_zip(pieces, matches, "_judged"), masked), "")
-    joined = documents.join(judged, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    return joined.select(*[
-        F.when(F.col("_hash").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else documents[c]
-        for c in documents.columns
-    ])
+    # Packed, so that no column of the documents clashes with those of the judgement.
+    packed = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("own_id"), "text")
+    joined = packed.join(judged, F.col("own_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    masked_text = F.when(F.col("_hash").isNull(), F.col("text")).otherwise(text)
+    return joined.select(*[masked_text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in documents.columns])
