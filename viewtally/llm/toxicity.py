@@ -123,9 +123,9 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = MOST_PER_CLA
     # At most 2 * per_class ids and labels.
     sample, raised = _sample(labels, per_class)
     with Workspace(documents.sparkSession, "toxicity-sample") as work:
-        rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
+        rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
         tasks = min(FIT_TASKS, sample.count() // TASK_TEXTS + 1)
-        model = _fit(work.table(rows.repartition(tasks, F.xxhash64("text")), "texts"), work)
+        model = _fit(work.table(rows.repartition(tasks, "doc_id").select("text", "toxic"), "texts"), work)
     return model._replace(intercept=model.intercept - raised)
 
 
