@@ -7,7 +7,7 @@ import random
 import pytest
 
 from viewtally.operators.heavy import heavy_hitters
-from viewtally.plans import approx, reports
+from viewtally.plans import approx, calendar, reach, reports
 
 
 def exact_totals(spark, tables):
@@ -18,7 +18,7 @@ def exact_totals(spark, tables):
 def test_heavy_pages_bounds(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     exact = exact_totals(spark, tables)
-    t = sum(v for v in exact.values() if v > 0)
+    t = sum(abs(r.hits) for r in reports.main_project_views(spark, tables).select("hits").collect())
     got = {r.page: r.hits_est for r in approx.approx_heavy_pages(spark, tables).collect()}
     for page, hits in exact.items():
         if hits >= 0.001 * t:
@@ -76,3 +76,27 @@ def test_a_large_negative_page_hides_the_small_ones(spark):
     rows = [(f"en.P{i}", 334) for i in range(3000)] + [("en.Undone", -900_000)]
     df = spark.createDataFrame(rows, "page string, hits long").repartition(4)
     assert heavy_hitters(df, 0.001, 10_000).count() == 0
+
+
+def test_a_page_whose_lines_cancel_out_hides_no_small_pages(spark):
+    # Made-up views: all hits but a few belong to a page whose total is 0.
+    rows = [("en", "Undone", 1_000_000), ("en", "Undone", -1_000_000)] + [("en", f"P{i}", 3) for i in range(100)]
+    views = spark.createDataFrame(rows, "project string, title string, hits long")
+    assert approx.heavy_pages(views).count() == 0
+    assert approx.heavy_pages(views.where("title = 'Undone' AND hits > 0")).count() == 1
+    assert approx.heavy_pages(views.where("false")).count() == 0
+
+
+def test_ranges_of_days_count_each_page_once(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    seen = {}
+    for r in calendar.page_totals_per_day(spark, tables).collect():
+        seen.setdefault(r.lang, {}).setdefault(r.day, set()).add(r.title)
+    got = reach.distinct_pages_any_range(spark, tables).collect()
+    assert len(got) == len({(r.lang, r.first_day, r.last_day) for r in got}) == sum(len(d) * (len(d) + 1) // 2 for d in seen.values())
+    for r in got:
+        pages = len(set().union(*[titles for day, titles in seen[r.lang].items() if r.first_day <= day <= r.last_day]))
+        assert abs(r.page_count_est - pages) <= max(3, 0.05 * pages)
+    sketches = reach.daily_sketches(calendar.page_totals_per_day(spark, tables))
+    whole = {r.lang: r.page_count_est for r in reach.distinct_pages(sketches, "2026-09-28", "2026-10-11").collect()}
+    assert whole == {lang: max(r.page_count_est for r in got if r.lang == lang and r.first_day == min(days) and r.last_day == max(days)) for lang, days in seen.items()}

@@ -1,9 +1,12 @@
 """Streaming jobs on small made-up line files landed in steps."""
 
+import datetime as dt
 import os
 
+from pyspark.sql import functions as F
 
 from viewtally.streaming.common import LINES_SCHEMA, line_stream
+from viewtally.streaming.hours import arrival_stream, arrivals, read_closed_hours, start_closing_hours
 from viewtally.streaming.top_pages import read_top_pages, start_top_pages
 from viewtally.streaming.totals import (
     read_language_report,
@@ -64,38 +67,37 @@ def test_quarantine_keeps_malformed_undotted_lines(spark, scratch):
     assert got == ["", "en C 1.5"]
 
 
-def test_hourly_rollup_finalises_hours_and_drops_late_files(spark, scratch):
-    import datetime as dt
-
-    from viewtally.streaming.validation import start_hourly_language_hits
-
-    hour = dt.datetime(2026, 10, 1, 10)
-    # Made-up files: (path, hour it counts, lines), landed in this order.
+def test_hours_close_once_and_drop_late_files(spark, scratch):
+    start, hour = dt.datetime(2026, 10, 1, 10), dt.timedelta(hours=1)
+    # Made-up files: path, the hour it counts, hours from then to its arrival, lines.
     files = [
-        ("a", hour, ["en X 1", "en Y 2", "en.m X 9"]),
-        ("b", hour + dt.timedelta(hours=2), ["en X 5"]),
-        ("c", hour, ["en Z 7"]),
-        ("d", hour + dt.timedelta(hours=4), ["de Q 1"]),
+        ("a", start, 1, ["en X 1", "en Y 2", "en.m X 9", "en bad"]),
+        ("b", start + 2 * hour, 1, ["en X 5", "en X 5"]),
+        ("c", start, 24, ["en Z 7"]),
+        ("d", start, 25, ["en Late 100"]),
+        ("empty", start + 2 * hour, 25, []),
+        ("e", start + 90 * hour, 2, ["de Q 1"]),
+        ("f", start + 91 * hour, 2, ["de Q 1"]),
     ]
-    manifest_schema = "file_id long, file_path string, hour_start timestamp, arrived_at timestamp"
-    listed = os.path.join(scratch, "manifest")
-    landing = os.path.join(scratch, "landing")
-    table = os.path.join(scratch, "hourly")
-    ckpt = os.path.join(scratch, "ckpt")
-    line_id = 0
-    for number, (path, counted, values) in enumerate(files):
-        # Each file is listed as it lands, and listed twice.
-        entry = [(number, path, counted, counted)] * 2
-        spark.createDataFrame(entry, manifest_schema).write.mode("append").parquet(listed)
-        manifest = spark.readStream.schema(manifest_schema).parquet(listed)
-        rows = []
-        for n, v in enumerate(values):
-            rows.append((line_id, path, n + 1, v))
-            line_id += 1
-        spark.createDataFrame(rows, LINES_SCHEMA).write.mode("append").parquet(landing)
-        start_hourly_language_hits(line_stream(spark, landing), manifest, table, ckpt, lateness="1 hour").awaitTermination()
-    got = sorted((r.hour_start, r.lang, r.lines, r.hits) for r in spark.read.parquet(table).collect())
-    assert got == [(hour, "en", 2, 3), (hour + dt.timedelta(hours=2), "en", 1, 5)]
+    files += [(f"day{i}", start + (100 + 24 * i) * hour, 1, ["ja T 1"]) for i in range(4)]
+    rows = [(path, counted, counted + late * hour) for path, counted, late, _ in files]
+    manifest = spark.createDataFrame([*rows, ("never", start, None)], "file_path string, hour_start timestamp, arrived_at timestamp")
+    values = [(path, value) for path, _, _, lines in files for value in lines] + [("never", "en X 1"), ("unlisted", "en X 1")]
+    staged = arrivals(spark.createDataFrame(values, "file_path string, value string"), manifest).cache()
+    want = {(start, "en"): (3, 10), (start + 2 * hour, "en"): (2, 10), (start + 90 * hour, "de"): (1, 1), (start + 91 * hour, "de"): (1, 1)}
+    want |= {(start + (100 + 24 * i) * hour, "ja"): (1, 1) for i in range(3)}
+    order = [path for path, counted, late, _ in sorted(files, key=lambda f: f[1] + f[2] * hour)]
+    for together in (1, 4):
+        landing, table, ckpt = (os.path.join(scratch, f"{name}{together}") for name in ("landing", "hours", "ckpt"))
+        for first in range(0, len(order), together):
+            staged.where(F.col("file_path").isin(order[first : first + together])).coalesce(1).write.mode("append").parquet(landing)
+            # Each run resumes where the one before was stopped.
+            start_closing_hours(arrival_stream(spark, landing), table, ckpt).awaitTermination()
+        rows = read_closed_hours(spark, table).collect()
+        assert {(r.hour_start, r.lang): (r.lines, r.hits) for r in rows} == want and len(rows) == len(want)
+        # What is handed on does not grow with the days.
+        handed_on = spark.read.parquet(f"{table}_open").groupBy("batch_id").count()
+        assert handed_on.agg(F.max("count")).first()[0] <= 3
 
 
 def test_compacted_totals_read_the_same(spark, scratch):

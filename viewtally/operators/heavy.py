@@ -52,7 +52,7 @@ def _summarise(k: int):
         total = 0
         for pdf in batches:
             sums = pdf.groupby("page", sort=False)["hits"].sum()
-            total += int(sums.sum())
+            total += int(pdf["hits"].abs().sum())
             positive = _lower_to(positive.add(sums[sums > 0], fill_value=0).astype("int64"), k)
             negative = _lower_to(negative.add(-sums[sums < 0], fill_value=0).astype("int64"), k)
         frames = [
@@ -66,7 +66,7 @@ def _summarise(k: int):
 
 
 def misra_gries(pages: DataFrame, k: int) -> tuple[DataFrame, int]:
-    """Merged summary ``page, positive, negative`` (lower bounds) and the exact sum of all hits.
+    """Merged summary ``page, positive, negative`` (lower bounds) and the exact sum of the absolute hits of all rows.
 
     ``pages`` has ``page string, hits bigint`` rows, one per view.
     """
@@ -94,15 +94,13 @@ def misra_gries(pages: DataFrame, k: int) -> tuple[DataFrame, int]:
 
 
 def heavy_hitters(pages: DataFrame, share: float, k: int) -> DataFrame:
-    """``page, hits_est``: pages whose estimated total reaches ``share`` of all positive page totals.
+    """``page, hits_est``: pages whose estimated total reaches ``share`` of the absolute hits of all rows.
 
-    Their sum is the sum of all hits plus what the summary knows of negative
-    page totals. The reporting threshold is three quarters of ``share`` times
-    it, which keeps every page at ``share`` or above and no page below half of
+    The reporting threshold is three quarters of ``share`` times that sum,
+    which keeps every page at ``share`` or above and no page below half of
     it, as long as the summary error (about the sum / k) stays small against
     the threshold.
     """
     summary, total = misra_gries(pages, k)
-    estimates = summary.select("page", (F.col("positive") - F.col("negative")).alias("hits_est")).checkpoint()
-    below = estimates.where(F.col("hits_est") < 0).agg(F.coalesce(F.sum("hits_est"), F.lit(0))).first()[0]
-    return estimates.where(F.col("hits_est") >= F.lit(0.75 * share * (total - below)))
+    estimates = summary.select("page", (F.col("positive") - F.col("negative")).alias("hits_est"))
+    return estimates.where((F.col("hits_est") >= F.lit(0.75 * share * total)) & (F.lit(total) > 0))

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from viewtally.sources.storage import checkpoint_root
 
+# Part files are numbered with five digits, so more of them would not sort by name.
+MOST_PART_FILES = 99_999
+
 # Up to this N the cut is found with a top-N heap per task, whose final merge
 # sees at most partitions x N values; beyond it, from positions over the
 # sorted distinct values, which no single task has to hold.
@@ -120,9 +123,15 @@ def page_order(descending: bool) -> list[Column]:
 
 
 def order_pages(totals: DataFrame, descending: bool = True, top_n: int | None = None) -> DataFrame:
-    """``page, hits`` after the top-N cut, globally sorted (range-partitioned) in report order."""
+    """``page, hits`` after the top-N cut, globally sorted (range-partitioned) in report order.
+
+    There are at most ``MOST_PART_FILES`` partitions, so that written files sort by name.
+    """
     kept = keep_top_distinct(totals.select("page", "hits"), "hits", top_n, descending)
-    return kept.orderBy(*page_order(descending))
+    order = page_order(descending)
+    if int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= MOST_PART_FILES:
+        return kept.orderBy(*order)
+    return kept.repartitionByRange(MOST_PART_FILES, *order).sortWithinPartitions(*order)
 
 
 def rank_pages(totals: DataFrame, descending: bool = True, top_n: int | None = None) -> DataFrame:

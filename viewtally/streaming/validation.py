@@ -1,16 +1,10 @@
-"""Streaming validation and the hourly traffic rollup.
+"""Streaming validation.
 
 Quarantine: malformed lines of undotted projects are appended, unchanged, to
 a Parquet table through the file sink, whose commit log makes every line
 land exactly once across restarts. The stream never stops for a bad line;
 valid lines flow on to the totals job (``start_page_totals``) reading the
 same landing folder.
-
-Hourly rollup: lines take the hour their dump file counts (the manifest is a stream
-too, so files listed after the start count) and are aggregated per (hour, language) with an
-event-time watermark. An hour is final, and written once, when the
-watermark passes it: the newest hour seen minus the allowed lateness.
-Lines of files landing after their hour was finalised are dropped.
 """
 
 from __future__ import annotations
@@ -18,11 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.operators.parse import classify_lines, main_projects, parse_page_views
-from viewtally.streaming.common import start, use_rocksdb_state
-
-# How long after the newest hour seen an hour stays open for late files.
-ALLOWED_LATENESS = "24 hours"
+from viewtally.operators.parse import classify_lines
+from viewtally.streaming.common import start
 
 
 def start_quarantine(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
@@ -33,29 +24,3 @@ def start_quarantine(lines: DataFrame, table: str, checkpoint: str, trigger: dic
     )
     writer = bad.writeStream.format("parquet").option("path", table).outputMode("append")
     return start(writer, checkpoint, trigger)
-
-
-def hourly_language_hits(lines: DataFrame, manifest: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """Streaming ``hour_start, lang, lines, hits`` per finalised hour; both inputs are streams."""
-    files = manifest.select("file_path", "hour_start").where(F.col("hour_start").isNotNull())
-    files = files.withWatermark("hour_start", lateness).dropDuplicates(["file_path", "hour_start"])
-    views = main_projects(parse_page_views(lines.select("file_path", "value"), on_malformed="drop"))
-    timed = views.join(files, "file_path", "inner")
-    return timed.groupBy("hour_start", F.col("project").alias("lang")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("hits").alias("hits")
-    )
-
-
-def start_hourly_language_hits(
-    lines: DataFrame,
-    manifest: DataFrame,
-    table: str,
-    checkpoint: str,
-    lateness: str = ALLOWED_LATENESS,
-    trigger: dict | None = None,
-):
-    """Append each hour's per-language lines and hits to ``table`` once the hour is final."""
-    use_rocksdb_state(lines.sparkSession)
-    rollup = hourly_language_hits(lines, manifest, lateness)
-    writer = rollup.writeStream.format("parquet").option("path", table).outputMode("append")
-    return start(writer, checkpoint, trigger)
