@@ -68,3 +68,26 @@ def daily_language_share(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def language_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_language_share(view_lines(spark, tables_dir, ["file_path", "value"]), dump_files(spark, tables_dir))
+
+
+def arrived_shares(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """``day, delay_hours, files, hits, share``: how much of each day's traffic had arrived after each delay.
+
+    A file's delay runs from the start of its hour, in whole hours. Files that never arrived are left out, files
+    without lines count with 0 hits, and the share is null where the whole day has 0 hits.
+    """
+    views = main_projects(parse_page_views(lines.select("file_path", "value"), on_malformed="drop"))
+    per_file = views.groupBy("file_path").agg(F.sum("hits").alias("hits"))
+    waited = F.floor((F.unix_micros("arrived_at") - F.unix_micros("hour_start")) / F.lit(3_600_000_000))
+    files = file_manifest(manifest).where("arrived_at IS NOT NULL").join(per_file, "file_path", "left")
+    delays = files.groupBy(utc_day("hour_start").alias("day"), F.greatest(waited, F.lit(0)).cast("bigint").alias("delay_hours"))
+    # One row per day and delay from here on.
+    each = delays.agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("hits"), F.lit(0)).alias("hits"))
+    so_far, day = Window.partitionBy("day").orderBy("delay_hours"), Window.partitionBy("day")
+    hits = F.sum("hits").over(so_far)
+    share = F.try_divide(hits.cast("double"), F.sum("hits").over(day).cast("double"))
+    return each.select("day", "delay_hours", F.sum("files").over(so_far).alias("files"), hits.alias("hits"), share.alias("share"))
+
+
+def arrival_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return arrived_shares(view_lines(spark, tables_dir, ["file_path", "value"]), dump_files(spark, tables_dir))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.lines import utc_day
 from viewtally.plans.calendar import daily_page_totals
-from viewtally.sources.storage import fresh_dir, path_exists
-from viewtally.sources.tables import dump_files, view_lines
+from viewtally.sources.storage import Workspace, fresh_dir, path_exists
+from viewtally.sources.tables import dump_files, file_manifest, view_lines
 
 DAY_TABLE_SCHEMA = "lang string, title string, hits bigint, day date"
 
@@ -24,7 +24,8 @@ def refresh_days(lines: DataFrame, landed: DataFrame, new: DataFrame, table: str
     """Recompute the days touched by ``new`` and overwrite those partitions of ``table``.
 
     ``landed`` holds the manifest rows of every file landed so far, and
-    ``new`` those of the files that just did. Returns the days rewritten; only
+    ``new`` those of the files that just did. Where ``lines`` are filed by a
+    ``day`` column, only the touched days are read. Returns the days rewritten; only
     they reach the driver.
     """
     day = utc_day("hour_start")
@@ -32,6 +33,8 @@ def refresh_days(lines: DataFrame, landed: DataFrame, new: DataFrame, table: str
     if not days:
         return []
     files = landed.where(day.isin(days))
+    if "day" in lines.columns:
+        lines = lines.where(F.col("day").isin(days))
     totals = daily_page_totals(lines.join(files.select("file_path"), "file_path", "left_semi"), files)
     (
         totals.select("lang", "title", "hits", "day")
@@ -62,7 +65,9 @@ def read_day_table(spark: SparkSession, table: str) -> DataFrame:
 def late_file_day_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the manifest's arrivals into a fresh per-day table and return its final rows."""
     table = fresh_dir(spark, "daily-page-totals")
-    lines = view_lines(spark, tables_dir, ["file_path", "value"])
     manifest = dump_files(spark, tables_dir)
-    replay_arrivals(spark, lines, manifest, table)
+    filed = file_manifest(manifest).select("file_path", utc_day("hour_start").alias("day"))
+    lines = view_lines(spark, tables_dir, ["file_path", "value"]).join(filed, "file_path")
+    with Workspace(spark, "lines-by-day") as work:
+        replay_arrivals(spark, work.table(lines, "lines", ["day"]), manifest, table)
     return read_day_table(spark, table)

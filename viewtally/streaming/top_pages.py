@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from viewtally.functions.lines import page_key
 from viewtally.operators.ranking import nth_distinct_value, with_position
 from viewtally.streaming.common import read_batches, start, use_rocksdb_state, write_batch_partition
-from viewtally.streaming.totals import PAGE_SCHEMA, read_page_totals, running_page_totals
+from viewtally.streaming.totals import compact_page_totals, read_page_totals, running_page_totals
 
+#: Batches between snapshots of all page totals.
+COMPACT_EVERY = 50
 TOP_SCHEMA = "page string, hits bigint, complete boolean"
 
 
@@ -56,6 +58,8 @@ def start_top_pages(
     def publish(changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
         write_batch_partition(changed, batch_id, totals_table)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact_page_totals(spark, totals_table, batch_id)
         changed_pages = changed.select(page_key("lang", "title").alias("page"), "hits")
         prev_batch, prev_cut, prev_complete = previous_top(batch_id)
         result = None
@@ -69,13 +73,9 @@ def start_top_pages(
             if prev_complete or (cut is not None and prev_cut is not None and cut >= prev_cut):
                 result = (top, cut, complete and prev_complete)
         if result is None:
-            everything = read_batches(spark, totals_table, PAGE_SCHEMA).where(F.col("batch_id") <= batch_id)
-            pages = (
-                everything.groupBy("lang", "title")
-                .agg(F.max_by("hits", "batch_id").alias("hits"))
-                .select(page_key("lang", "title").alias("page"), "hits")
-                .checkpoint(eager=True)
-            )
+            # From the newest snapshot on, so that the age of the stream does not matter.
+            everything = read_page_totals(spark, totals_table, batch_id)
+            pages = everything.select(page_key("lang", "title").alias("page"), "hits").checkpoint(eager=True)
             result = _top_of(pages, n)
         top, cut, complete = result
         write_batch_partition(top.select("page", "hits", F.lit(complete).alias("complete")), batch_id, table)
