@@ -1,11 +1,13 @@
 """Near-duplicate embeddings by cosine, with small-world graphs per shard.
 
 Distinct vectors are dealt into shards, and each shard builds a hierarchical
-navigable small-world graph. Every vector then queries every shard. A beam widens
-while all it holds is similar enough, and each task audits a sample of its
-queries against brute force, widening all beams until at least ``RECALL`` of the
-true links is found. Cosines are computed in double precision, so no link below
-the threshold is reported.
+navigable small-world graph. There are as many shards as tasks can run at once, and
+more only where they would outgrow a task's memory, since every vector then queries
+every shard. A beam widens while all it holds is similar enough, and each task
+audits a sample of its queries against brute force, widening all beams until these
+find at least ``RECALL`` of their links to other vectors, on average over the queries
+that have any. Cosines are computed in double precision, so no link below the
+threshold is reported.
 
 Tasks return each vector's number of links and one link per vector and group, not
 all pairs; groups are then joined across shards. Equal vectors are searched once.
@@ -29,11 +31,12 @@ from viewtally.sources.storage import Workspace
 from viewtally.sources.tables import read_table
 
 LEAST_COSINE = 0.95
-SHARD_VECTORS = 8_192
-#: Queries searched by one task in one shard.
-TASK_QUERIES = 8_192
-BEAM = 48
-AUDITED = 256
+#: Vectors that make a shard worthwhile, and the most that one holds.
+LEAST_SHARD, MOST_SHARD = 1_000, 100_000
+#: Most queries searched by one task in one shard.
+TASK_QUERIES = 50_000
+BEAM = 16
+AUDITED = 2_048
 RECALL = 0.99
 
 
@@ -53,14 +56,26 @@ def _build(rows: pa.Table) -> pa.Table:
     return pa.table({**keys, "graph": pa.array([graph], pa.binary())})
 
 
-def links_found(world: SmallWorld, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) of at least the cosine ``least``, with beams wide enough to pass the audit."""
+def links_found(world: SmallWorld, queries: np.ndarray, own: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, vector) of at least the cosine ``least``, with beams wide enough to pass the audit.
+
+    ``own`` is the place of each query itself among the vectors, or -1; no query links with itself.
+    """
     audited = np.random.default_rng(len(queries)).permutation(len(queries))[:AUDITED]
-    truth = (queries[audited] @ world.vectors.T >= least).sum()
+    true = np.zeros(len(queries), dtype=np.int64)
+    for part in np.array_split(audited, -(-len(audited) * len(world.vectors) // 2**22)):
+        linked = queries[part] @ world.vectors.T >= least
+        inside = own[part] >= 0
+        linked[np.flatnonzero(inside), own[part][inside]] = False
+        true[part] = linked.sum(axis=1)
+    sought = np.flatnonzero(true)
     beam = BEAM
     while True:
         query, vector = world.above(queries, least, beam)
-        if np.isin(query, audited).sum() >= RECALL * truth or beam >= len(world.vectors):
+        apart = own[query] != vector
+        query, vector = query[apart], vector[apart]
+        found = np.bincount(query, minlength=len(queries))
+        if not len(sought) or (found[sought] / true[sought]).mean() >= RECALL or beam >= len(world.vectors):
             return query, vector
         beam *= 2
 
@@ -88,9 +103,9 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = LEAST_COSINE) -
             return pa.table({n: pa.array([], pa.int64()) for n in ("node", "other", "links")})
         world, ids, copies = pickle.loads(index.column("graph")[0].as_py())
         own = queries.column("first_id").to_numpy()
-        query, vector = links_found(world, _matrix(queries.column("embedding")), least)
-        apart = own[query] != ids[vector]
-        query, vector = query[apart], vector[apart]
+        order = np.argsort(ids)
+        place = order[np.minimum(np.searchsorted(ids[order], own), len(ids) - 1)]
+        query, vector = links_found(world, _matrix(queries.column("embedding")), np.where(ids[place] == own, place, -1), least)
         count = np.bincount(query, copies[vector], minlength=len(own)).astype(np.int64)
         node, other = group_links(own[query], ids[vector])
         linked = count > 0
@@ -109,7 +124,9 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = LEAST_COSINE) -
         same = work.table(same.withColumn("length", F.size("embedding")), "distinct")
         members = usable.join(same.select("embedding", "first_id", "copies"), "embedding").drop("embedding")
         number = same.count()
-        shards, turns = -(-number // SHARD_VECTORS) or 1, -(-number // TASK_QUERIES) or 1
+        at_once = embeddings.sparkSession.sparkContext.defaultParallelism
+        shards = max(1, min(at_once, number // LEAST_SHARD), -(-number // MOST_SHARD))
+        turns = -(-number // TASK_QUERIES) or 1
         index = work.table(
             same.withColumn("shard", F.pmod(F.xxhash64("first_id"), F.lit(shards)).cast("int"))
             .groupBy("length", "shard").applyInArrow(_build, "length int, shard int, graph binary"),
