@@ -125,7 +125,9 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = MOST_PER_CLA
     with Workspace(documents.sparkSession, "toxicity-sample") as work:
         rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
         tasks = min(FIT_TASKS, sample.count() // TASK_TEXTS + 1)
-        model = _fit(work.table(rows.repartition(tasks, "doc_id").select("text", "toxic"), "texts"), work)
+        texts = work.table(rows.repartition(tasks, "doc_id").select("text", "toxic"), "texts")
+        # However many files were written: every task sends its weights to the driver.
+        model = _fit(texts.coalesce(tasks), work)
     return model._replace(intercept=model.intercept - raised)
 
 
