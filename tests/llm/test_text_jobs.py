@@ -76,6 +76,17 @@ def test_benchmark_windows_are_found_exactly(spark, documents, texts):
         assert got[i] == (len(words), len(hit), sorted(names))
 
 
+def test_rows_of_one_item_keep_their_own_windows(spark):
+    text = "one two three four five six seven eight nine ten eleven"
+    documents = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, text[:-7]), (1, "two three four"), (1, "eleven")], "item_id bigint, text string")
+    index = decontaminate.build_index(documents).cache()
+    [row] = decontaminate.contamination(index, decontaminate.find_passages(index, benchmark)).collect()
+    assert (row.n_words, row.n_hit, row["items"]) == (11, 11, [1])
+    [row] = decontaminate.contamination(index, decontaminate.find_passages(index, benchmark.where("text <> 'eleven'"))).collect()
+    assert row.n_hit == 10
+
+
 def test_proximity_allows_words_to_stray(spark):
     documents = spark.createDataFrame([(1, "the red small boat sails home"), (2, "boat the home")], "doc_id bigint, text string")
     benchmark = spark.createDataFrame([(1, "the red boat sails home")], "item_id bigint, text string")

@@ -10,7 +10,8 @@ may stand up to that many places from where the phrase would have it.
 
 Words are runs of ASCII letters (upper case counts as lower), digits and
 characters beyond ASCII. Null and empty texts have no words. A benchmark row
-without an id or without words is never found. Rows that repeat a document id
+without an id or without words is never found, and rows that repeat an item's id
+are searched each by its own windows. Rows that repeat a document id
 count as one document: the longest text gives its length, and hits are united.
 """
 
@@ -125,7 +126,11 @@ def _search(windows: Windows, slop: int) -> Callable[[Iterator[pa.RecordBatch]],
                 item, doc, begin, end = (x[order] for x in (item, doc, begin, end))
                 # Overlapping windows of one item in one document are one passage.
                 fresh = np.ones(len(order), dtype=bool)
-                fresh[1:] = (item[1:] != item[:-1]) | (doc[1:] != doc[:-1]) | (begin[1:] > end[:-1])
+                fresh[1:] = (item[1:] != item[:-1]) | (doc[1:] != doc[:-1])
+                # Rows of one item can have windows of different lengths: the furthest end so far counts.
+                group = np.cumsum(fresh) << 40
+                end = np.maximum.accumulate(group + end) - group
+                fresh[1:] |= begin[1:] > end[:-1]
                 last = np.append(np.flatnonzero(fresh)[1:], len(order))[: fresh.sum()] - 1
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": segment["doc_ids"][doc[fresh]],

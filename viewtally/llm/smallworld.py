@@ -13,6 +13,7 @@ LINKS = 16
 BUILD_BEAM = 64
 LAYER_SHARE = 16
 BLOCK = 512
+WIDEST = 128
 #: Beam members followed per step.
 FOLLOWED = 4
 
@@ -129,7 +130,10 @@ class SmallWorld:
         return ids, similarity
 
     def above(self, queries: np.ndarray, least: float, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query, vector) of at least the given similarity; beams widen while all they hold is that similar."""
+        """Pairs (query, vector) of at least the given similarity; beams widen while all they hold is that similar.
+
+        A query that would need a beam of more than ``WIDEST`` is compared with all vectors, which is then cheaper.
+        """
         found_query, found_vector = [], []
         for at in range(0, len(queries), BLOCK):
             waiting, beam = np.arange(at, min(at + BLOCK, len(queries))), width
@@ -142,4 +146,10 @@ class SmallWorld:
                 found_query.append(waiting[query])
                 found_vector.append(ids[query, column])
                 waiting, entry, beam = waiting[full], ids[full], beam * 4
+                if beam > max(width, WIDEST):
+                    for few in np.array_split(waiting, -(-len(waiting) // 64) or 1):
+                        query, vector = np.nonzero(queries[few] @ self.vectors.T >= least)
+                        found_query.append(few[query])
+                        found_vector.append(vector)
+                    break
         return np.concatenate(found_query), np.concatenate(found_vector)
