@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.llm.textkernel import ALNUM, list_column, ranges, text_slices
-from viewtally.sources.storage import Workspace
+from viewtally.sources.storage import Workspace, checkpoint_root
 from viewtally.sources.tables import read_table
 
 INDEX_SCHEMA = (
@@ -173,7 +173,12 @@ def find_passages(
     A passage joins overlapping windows of one item; ``end_word`` is exclusive.
     An item shorter than ``window`` words is sought as a whole.
     """
-    found = [index.mapInArrow(_search(w, slop), MATCH_SCHEMA) for w in _benchmark_blocks(benchmark, window, block_words)]
+    checkpoint_root(index.sparkSession)
+    # Searched at once, so that the driver holds one block of the benchmark at a time.
+    found = [
+        index.mapInArrow(_search(w, slop), MATCH_SCHEMA).checkpoint()
+        for w in _benchmark_blocks(benchmark, window, block_words)
+    ]
     if not found:
         return index.sparkSession.createDataFrame([], MATCH_SCHEMA)
     return reduce(DataFrame.unionAll, found)

@@ -65,7 +65,7 @@ def repeated_windows(documents: DataFrame, texts: DataFrame, window: int = WINDO
             }
             # Windows with one anchor stay together, so that runs come back whole.
             part = (found.grams[anchor] % np.uint64(parts)).astype(np.int32)
-            for chosen, sure in ((new, False), (several, True)):
+            for chosen, sure, part in ((new, False, part), (several, True, repeats.together(columns["doc_ids"], parts))):
                 taken = np.flatnonzero(chosen)
                 taken = taken[np.lexsort((start[taken], part[taken]))]
                 yield repeats.by_part(part[taken], {n: v[taken] for n, v in columns.items()}, sure)

@@ -5,12 +5,12 @@ the run of fewer tokens inside it whose hash is least. Equal windows have equal
 anchors, and neighbouring windows mostly share one, so there are far fewer
 anchors than windows, and a window cannot occur more often than its anchor.
 
-Tasks sketch the anchors of their texts as counts of hashed cells, the sketches
-are added up range by range, and each anchor is looked up in the sum. Cells can
-only overstate a count, so an anchor that is not reported occurs once, and none
-of its windows repeats. An anchor that one slice of text holds several times is
-reported at once and goes into the sum only once, so a passage found in very
-many documents does not pile up in one task.
+Anchors are dealt by ranges of their hashes. The task of a range counts its anchors
+in hashed cells and looks each one up there. Cells can only overstate a count, so
+an anchor that is not reported occurs once, and none of its windows repeats. An
+anchor that one slice of text holds several times is known to repeat: it is counted
+once, and its places travel with the rest of their slice, not to the anchor's task,
+so a passage found in very many documents does not pile up there.
 """
 
 from __future__ import annotations
@@ -59,6 +59,11 @@ def windows(tokens: Rolling, bounds: np.ndarray, size: int, gram: int) -> Window
     return Windows(start[inside], anchors[0][inside], anchors[1][inside], grams)
 
 
+def together(doc_ids: np.ndarray, parts: int) -> np.ndarray:
+    """One part for all of a slice's entries that need no comparison with those of other slices."""
+    return np.full(len(doc_ids), doc_ids.min(initial=np.iinfo(np.int64).max) % parts, dtype=np.int32)
+
+
 def by_part(part: np.ndarray, columns: dict[str, np.ndarray], sure: bool) -> pa.RecordBatch:
     """One row of lists for each part; ``columns`` are in the order of ``part``."""
     first = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
@@ -111,7 +116,7 @@ def possible_repeats(
                     "places": (place - bounds[text]).astype(np.int32),
                 }
                 part = ((key >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
-                for chosen, sure in ((new, False), (several, True)):
+                for chosen, sure, part in ((new, False, part), (several, True, together(columns["doc_ids"], parts))):
                     rows = np.flatnonzero(chosen)
                     rows = rows[np.lexsort((place[rows], part[rows]))]
                     yield by_part(part[rows], {n: v[rows] for n, v in columns.items()}, sure)

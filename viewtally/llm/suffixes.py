@@ -116,7 +116,7 @@ def repeated_strings(documents: DataFrame, texts: DataFrame, window: int = WINDO
             later[order] = doc[order] > least
             lead = leading(data, anchor)
             part = np.searchsorted(splitters, lead >> np.uint64(1), side="right").astype(np.int32)
-            for chosen, sure in ((~later, False), (later, True)):
+            for chosen, sure, part in ((~later, False, part), (later, True, repeats.together(doc, len(splitters) + 1))):
                 taken = np.flatnonzero(chosen)
                 taken = taken[np.argsort(part[taken], kind="stable")]
                 columns = {
