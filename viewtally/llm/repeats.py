@@ -61,7 +61,7 @@ def windows(tokens: Rolling, bounds: np.ndarray, size: int, gram: int) -> Window
 
 def together(doc_ids: np.ndarray, parts: int) -> np.ndarray:
     """One part for all of a slice's entries that need no comparison with those of other slices."""
-    return np.full(len(doc_ids), doc_ids.min(initial=np.iinfo(np.int64).max) % parts, dtype=np.int32)
+    return np.full(len(doc_ids), doc_ids.sum() % parts, dtype=np.int32)
 
 
 def by_part(part: np.ndarray, columns: dict[str, np.ndarray], sure: bool) -> pa.RecordBatch:
