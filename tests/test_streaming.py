@@ -100,6 +100,18 @@ def test_hours_close_once_and_drop_late_files(spark, scratch):
         assert handed_on.agg(F.max("count")).first()[0] <= 3
 
 
+def test_hours_close_after_a_batch_without_rows(spark, scratch):
+    start = dt.datetime(2026, 10, 1, 10)
+    # Made-up files: the second closes the hour of the first.
+    rows = [("a", start, start, "en X 1"), ("b", start, start + dt.timedelta(hours=25), None)]
+    files = spark.createDataFrame(rows, "file_path string, hour_start timestamp, arrived_at timestamp, value string")
+    landing, table, ckpt = (os.path.join(scratch, name) for name in ("landing", "hours", "ckpt"))
+    for path in ("none", "a", "b"):
+        files.where(F.col("file_path") == path).coalesce(1).write.mode("append").parquet(landing)
+        start_closing_hours(arrival_stream(spark, landing), table, ckpt).awaitTermination()
+    assert [tuple(r) for r in read_closed_hours(spark, table).collect()] == [(start, "en", 1, 1)]
+
+
 def test_compacted_totals_read_the_same(spark, scratch):
     from viewtally.streaming.totals import compact_page_totals
 

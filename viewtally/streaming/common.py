@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.sources.storage import path_exists
+from viewtally.sources.storage import partition_values
 
 LINES_SCHEMA = "line_id bigint, file_path string, line_no bigint, value string"
 
@@ -55,7 +55,8 @@ def write_batch_partition(df: DataFrame, batch_id: int, table: str) -> None:
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All batch partitions of a ``foreachBatch`` table, with ``batch_id``; empty if none yet."""
     full = schema + ", batch_id bigint"
-    if not path_exists(spark, table):
+    # A folder without partitions would be read as if batch_id lay in its files, and fail once a batch is written.
+    if not partition_values(spark, table, "batch_id"):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(table)
 
