@@ -14,6 +14,8 @@ BUILD_BEAM = 64
 LAYER_SHARE = 16
 BLOCK = 512
 WIDEST = 128
+#: Neighbour lists thinned at a time.
+THINNED = 128
 #: Beam members followed per step.
 FOLLOWED = 4
 
@@ -26,8 +28,11 @@ def _best(similarity: np.ndarray, width: int) -> np.ndarray:
 
 
 def _similarities(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    found = np.matmul(vectors[ids], queries[:, :, None])[:, :, 0]
-    return np.where(ids >= 0, found, -np.inf)
+    # Most places are empty once a walk has seen its surroundings.
+    row, column = np.nonzero(ids >= 0)
+    found = np.full(ids.shape, -np.inf)
+    found[row, column] = np.einsum("ij,ij->i", vectors[ids[row, column]], queries[row])
+    return found
 
 
 def _unrepeated(ids: np.ndarray) -> np.ndarray:
@@ -68,16 +73,22 @@ class SmallWorld:
 
     def _diverse(self, centres: np.ndarray, near: np.ndarray, limit: int) -> np.ndarray:
         """Of each row's candidates, those closer to the centre than to any one taken before, then the closest rest."""
+        blocks = range(0, len(near), THINNED)
+        return np.concatenate([self._thinned(centres[at : at + THINNED], near[at : at + THINNED], limit) for at in blocks])
+
+    def _thinned(self, centres: np.ndarray, near: np.ndarray, limit: int) -> np.ndarray:
         near = _unrepeated(near)
         similarity = _similarities(self.vectors, near, self.vectors[centres])
         order = _best(similarity, near.shape[1])
         near, similarity = np.take_along_axis(near, order, 1), np.take_along_axis(similarity, order, 1)
-        taken, count = np.full((len(near), limit), -1), np.zeros(len(near), dtype=np.int64)
+        # All candidates of a row are compared with each other at once, so each vector is fetched only once.
+        vectors = self.vectors[near]
+        between = vectors @ vectors.transpose(0, 2, 1)
+        closest, count = np.full(near.shape, -np.inf), np.zeros(len(near), dtype=np.int64)
         rank = np.full(near.shape, np.inf)
         for k in range(near.shape[1]):
-            between = _similarities(self.vectors, taken, self.vectors[near[:, k]]).max(axis=1)
-            good = (near[:, k] >= 0) & (similarity[:, k] > between) & (count < limit)
-            taken[good, count[good]] = near[good, k]
+            good = (near[:, k] >= 0) & (similarity[:, k] > closest[:, k]) & (count < limit)
+            closest[good] = np.maximum(closest[good], between[good, k])
             count += good
             rank[:, k] = np.where(good, k, near.shape[1] + k)
         rank[near < 0] = np.inf
