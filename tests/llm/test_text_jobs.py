@@ -5,9 +5,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from viewtally.llm import decontaminate, mixing, near_copies, passages, suffixes
+from viewtally.llm import decontaminate, mixing, near_copies, passages, repeats, suffixes
 
 SPACED = r"[^\x20\x09-\x0D]+"
 ALNUM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -168,3 +169,35 @@ def test_rows_without_an_id_of_their_own_are_all_used(spark):
     documents = documents.selectExpr("*", "text AS used", "text AS `row`", "text AS document")
     uses = mixing.training_order(documents).collect()
     assert sorted(u.text for u in uses) == sorted(texts) and all(u.text == u.used == u.row == u.document for u in uses)
+
+
+def test_strings_of_stretches_are_told_apart_on_both_sides_of_their_anchors():
+    rng = np.random.default_rng(2)
+    window, anchor = 50, b"sixteen bytes ok"
+    # Made-up stretches: one anchor, and few different letters around it.
+    before, count = rng.integers(0, 35, 300), rng.integers(1, 36, 300)
+    count = np.minimum(count, before + 1)
+    texts = [rng.choice([65, 66], b, p=[0.97, 0.03]).astype(np.uint8).tobytes() + anchor for b in before]
+    texts = [t + rng.choice([65, 66], 50, p=[0.97, 0.03]).astype(np.uint8).tobytes() for t in texts]
+    texts = [t[: c + window - 1] for t, c in zip(texts, count, strict=True)]
+    doc = rng.permutation(300) // 2
+    begin = window + np.cumsum([0, *map(len, texts)])[:-1]
+    data = np.frombuffer(bytes(window) + b"".join(texts) + bytes(window), dtype=np.uint8)
+    least = {}
+    for text, number, c in zip(texts, doc, count, strict=True):
+        for i in range(c):
+            least[text[i : i + window]] = min(number, least.get(text[i : i + window], number))
+    want = {(s, i) for s, text in enumerate(texts) for i in range(count[s]) if doc[s] > least[text[i : i + window]]}
+    stretch, first, number = suffixes.later_strings(data, begin + before, before, count, doc, window)
+    assert want == {(s, i) for s, f, n in zip(stretch, first, number, strict=True) for i in range(f, f + n)} and len(want) > 100
+
+
+def test_many_slices_share_the_rows_sent_to_a_part():
+    ids = np.array([3, 5, 2**60, 5])
+    slices = [(np.array([1, 0, 1, 0]), {"doc_ids": ids, "places": np.array([at, 7, -1, 9])}, at % 2 == 1) for at in range(50)]
+    rows = list(repeats.dealt(iter(slices)))
+    assert sum(map(len, rows)) == 4
+    held, sure = repeats.gathered(iter(rows), ["doc_ids", "places"])
+    for found, first in ((held, 0), (sure, 1)):
+        got = sorted(zip(*(found[n].tolist() for n in ("part", "doc_ids", "places")), strict=True))
+        assert got == sorted(x for at in range(first, 50, 2) for x in [(1, 3, at), (0, 5, 7), (1, 2**60, -1), (0, 5, 9)])

@@ -27,7 +27,6 @@ from viewtally.sources.tables import read_table
 
 WINDOW = 35
 ANCHOR = 8
-ENTRY_SCHEMA = "part int, sure boolean, keys array<bigint>, more array<bigint>, doc_ids array<bigint>, places array<int>"
 
 
 def _words(texts: Texts) -> tuple[Rolling, np.ndarray]:
@@ -40,7 +39,7 @@ def repeated_windows(documents: DataFrame, texts: DataFrame, window: int = WINDO
     maybe = repeats.possible_repeats(documents, _words, window, ANCHOR)
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray], bool]]:
         for rows, part_texts in repeats.unpacked(batches):
             words = part_texts.words(SPACED)
             hashes = words.hashes()
@@ -67,8 +66,11 @@ def repeated_windows(documents: DataFrame, texts: DataFrame, window: int = WINDO
             part = (found.grams[anchor] % np.uint64(parts)).astype(np.int32)
             for chosen, sure, part in ((new, False, part), (several, True, repeats.together(columns["doc_ids"], parts))):
                 taken = np.flatnonzero(chosen)
-                taken = taken[np.lexsort((start[taken], part[taken]))]
-                yield repeats.by_part(part[taken], {n: v[taken] for n, v in columns.items()}, sure)
+                taken = taken[np.argsort(start[taken])]
+                yield part[taken], {n: v[taken] for n, v in columns.items()}, sure
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return repeats.dealt(judged(batches))
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, sure = repeats.gathered(batches, ["keys", "more", "doc_ids", "places"])
@@ -79,7 +81,7 @@ def repeated_windows(documents: DataFrame, texts: DataFrame, window: int = WINDO
         yield repeats.runs(held["doc_ids"][again], held["places"][again])
         yield repeats.runs(sure["doc_ids"], sure["places"])
 
-    candidates = texts.join(maybe, "doc_id").mapInArrow(entries, ENTRY_SCHEMA).repartition("part")
+    candidates = texts.join(maybe, "doc_id").mapInArrow(entries, repeats.ENTRY_SCHEMA).repartition("part")
     return candidates.mapInArrow(group, repeats.RUN_SCHEMA)
 
 
