@@ -201,3 +201,13 @@ def test_many_slices_share_the_rows_sent_to_a_part():
     for found, first in ((held, 0), (sure, 1)):
         got = sorted(zip(*(found[n].tolist() for n in ("part", "doc_ids", "places")), strict=True))
         assert got == sorted(x for at in range(first, 50, 2) for x in [(1, 3, at), (0, 5, 7), (1, 2**60, -1), (0, 5, 9)])
+
+
+def test_mixed_documents_have_places_in_the_training_order(spark, documents, texts, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = mixing.mixed_documents(spark, str(tmp_path)).collect()
+    used = [r for r in rows if r.taken]
+    assert len(rows) == len(texts) and all(r.first_place is None for r in rows if not r.taken)
+    assert [r.doc_id for r in sorted(used, key=lambda r: r.first_place)] == [r.doc_id for r in sorted(used, key=lambda r: (r.first_moment, r.doc_id))]
+    assert min(r.first_place for r in used) == 1 and len({r.last_place for r in used}) == len(used)
+    assert max(r.last_place for r in used) > len(used)

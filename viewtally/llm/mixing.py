@@ -146,12 +146,24 @@ def mix(documents: DataFrame, work: Workspace, turn: Column | None = None) -> Da
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document the mix takes, beside its source's size and target, and when it is first and last read."""
-    taken = F.aggregate("uses", F.lit(0).cast("bigint"), lambda words, use: words + use.words)
+    """How many words of each document the training order takes, when, and at which places.
+
+    Also each document's size, and the size and target of its source. Places number all uses from 1 in order of training.
+    """
     with Workspace(spark, "mix") as work:
-        plan = mix(read_table(spark, tables_dir, "documents"), work)
-        moments = F.array_min("uses.moment").alias("first_moment"), F.array_max("uses.moment").alias("last_moment")
-        return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), *moments).checkpoint()
+        # Written, so that every row keeps its number.
+        plan = mix(read_table(spark, tables_dir, "documents"), work).withColumn("row", F.monotonically_increasing_id())
+        plan = work.table(plan, "plan")
+        uses = plan.select("row", "doc_id", "source", "size", F.inline("uses"))
+        order = [F.col(name) for name in ("moment", "doc_id", "source", "size", "row")]
+        placed = with_position(uses, order, "place").groupBy("row").agg(
+            F.sum("words").alias("taken"),
+            F.min("moment").alias("first_moment"), F.max("moment").alias("last_moment"),
+            F.min("place").alias("first_place"), F.max("place").alias("last_place"),
+        )
+        times = "first_moment", "last_moment", "first_place", "last_place"
+        taken = F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")
+        return plan.join(placed, "row", "left").select("doc_id", "size", "source_size", "target", taken, *times).checkpoint()
 
 
 def training_order(documents: DataFrame) -> DataFrame:
