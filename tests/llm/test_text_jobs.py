@@ -192,6 +192,15 @@ def test_strings_of_stretches_are_told_apart_on_both_sides_of_their_anchors():
     assert want == {(s, i) for s, f, n in zip(stretch, first, number, strict=True) for i in range(f, f + n)} and len(want) > 100
 
 
+def test_strings_that_repeat_their_anchor_are_found_wherever_they_stand(spark):
+    # Made-up texts: one passage with a short period, further on in each text.
+    passage = "abcdefghijk" * 7 + "."
+    texts = {i: "".join(chr(200 + i) for _ in range(5 * i)) + passage for i in range(14)}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(14)
+    got = {r.doc_id: r.n_removed for r in suffixes.without_repeated_strings(documents).collect()}
+    assert got == {i: len(passage) if i else 0 for i in texts}
+
+
 def test_many_slices_share_the_rows_sent_to_a_part():
     ids = np.array([3, 5, 2**60, 5])
     slices = [(np.array([1, 0, 1, 0]), {"doc_ids": ids, "places": np.array([at, 7, -1, 9])}, at % 2 == 1) for at in range(50)]
