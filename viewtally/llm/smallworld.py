@@ -73,7 +73,7 @@ class SmallWorld:
 
     def _diverse(self, centres: np.ndarray, near: np.ndarray, limit: int) -> np.ndarray:
         """Of each row's candidates, those closer to the centre than to any one taken before, then the closest rest."""
-        blocks = range(0, len(near), THINNED)
+        blocks = range(0, max(len(near), 1), THINNED)
         return np.concatenate([self._thinned(centres[at : at + THINNED], near[at : at + THINNED], limit) for at in blocks])
 
     def _thinned(self, centres: np.ndarray, near: np.ndarray, limit: int) -> np.ndarray:
