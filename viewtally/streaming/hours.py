@@ -39,6 +39,11 @@ def arrivals(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def arrival_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """A stream of ``arrivals`` rows landing under ``landing``.
+
+    Files that land together must appear together: land them in one step, or between two runs. Otherwise a batch can
+    bring the newest arrivals first, and their hours close on files still to come.
+    """
     return spark.readStream.schema(ARRIVALS_SCHEMA).parquet(landing)
 
 
