@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from viewtally.plans import alike, deliveries, history, spelling
 
@@ -36,6 +37,16 @@ def test_misspelt_titles_match_pairwise_comparison(spark):
     assert {(r.lang, r.title): (r.hits, r.meant, r.meant_hits) for r in got} == want and len(got) == len(want) > 50
 
 
+def test_only_titles_like_another_are_compared_closely(spark):
+    rng = random.Random(8)
+    # Made-up titles: random ones, and one with a letter missing.
+    rows = [("en", "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=20)), rng.choice([1, 500])) for _ in range(1000)]
+    rows += [("en", "Cathedral_of_Ebbe", 500), ("en", "Cathedrl_of_Ebbe", 2)]
+    pages = spark.createDataFrame(rows, "lang string, title string, hits bigint").withColumn("digits", F.lit(""))
+    asking, popular = spelling.pages_that_may_meet(pages)
+    assert [r.title for r in asking.collect()] == ["Cathedrl_of_Ebbe"] and [r.title for r in popular.collect()] == ["Cathedral_of_Ebbe"]
+
+
 def test_correlated_pages_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     # Made-up curves over 60 hours: families that move together, a flat page, and one seen too rarely.

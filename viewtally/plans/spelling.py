@@ -9,6 +9,9 @@ titles, however many of them are alike:
 - a character left out: the popular title without one character is the title;
 - a character added: the title without one character is the popular title;
 - two neighbours swapped: the title with them swapped is the popular title.
+
+Most titles are like no other, so those are told first by a few coarser keys: an
+error lies in one part of a title and leaves the text around that part as it is.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ LEAST_LENGTH = 5
 #: How many times the hits of a misspelling the meant page has at least.
 FACTOR = 10
 REPLACED, LEFT_OUT, WHOLE = 0, 1, 2
+#: Parts of a title, one of which holds the error.
+PARTS = 4
 
 
 def _keys(kind: int, change, start: int = 1, end: int = 0) -> Column:
@@ -45,6 +50,30 @@ def _swapped(i: Column) -> Column:
     return F.concat(*[F.substring("title", start, size) for start, size in parts])
 
 
+def _frames(length: Column) -> Column:
+    """Keys of the text around each part, with the parts of a title of ``length``."""
+
+    def frame(part: int) -> Column:
+        start, end = (F.floor(length * n / PARTS).cast("int") for n in (part, part + 1))
+        # One more character is left out after the part: it can have changed places with the last one in it.
+        around = F.substring("title", F.lit(1), start), F.right("title", length - end - 1)
+        return F.xxhash64(F.lit(part), length, "lang", "digits", *around)
+
+    return F.array(*[frame(part) for part in range(PARTS)])
+
+
+def pages_that_may_meet(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pages that may be misspellings, and those that they may have meant: both have the same text around some part."""
+    length, page = F.length("title"), F.xxhash64("lang", "title").alias("page")
+    asked = pages.select(page, "hits", F.explode(_frames(length)).alias("frame"))
+    lengths = F.concat(*[_frames(length + more) for more in (-1, 0, 1)])
+    offered = pages.where(F.col("hits") >= FACTOR).select(page, "hits", F.explode(lengths).alias("frame"))
+    least, most = asked.groupBy("frame").agg(F.min("hits").alias("least")), offered.groupBy("frame").agg(F.max("hits").alias("most"))
+    asking = asked.join(most, "frame").where(f"most DIV {FACTOR} >= hits")
+    meant = offered.join(least, "frame").where(f"hits DIV {FACTOR} >= least")
+    return tuple(pages.withColumn("page", page).join(found.select("page").distinct(), "page", "left_semi") for found in (asking, meant))
+
+
 def likely_misspellings(totals: DataFrame) -> DataFrame:
     """``lang, title, hits, meant, meant_hits`` from page totals: the most viewed page that a title may have meant.
 
@@ -52,16 +81,17 @@ def likely_misspellings(totals: DataFrame) -> DataFrame:
     """
     pages = totals.where((F.col("hits") > 0) & (F.length("title") >= LEAST_LENGTH))
     pages = pages.select("lang", "title", "hits", F.regexp_replace("title", "[^0-9]", "").alias("digits"))
+    asking, popular = pages_that_may_meet(pages)
     itself = F.array(_key(WHOLE, F.col("title"), F.lit(0)))
     offered = F.concat(_keys(REPLACED, _without), _keys(LEFT_OUT, _without), itself)
     # Highest hits first, then the first title, as the least of the pairs.
     offer = F.struct((-F.col("hits")).alias("less"), F.col("title").alias("meant"))
-    offers = pages.where(F.col("hits") >= FACTOR).select(F.explode(offered).alias("key"), offer.alias("offer"))
+    offers = popular.select(F.explode(offered).alias("key"), offer.alias("offer"))
     best = offers.groupBy("key").agg(F.min("offer").alias("offer"))
     asked = F.concat(
         _keys(REPLACED, _without), F.array(_key(LEFT_OUT, F.col("title"), F.lit(0))), _keys(WHOLE, _without), _keys(WHOLE, _swapped, end=1)
     )
-    asks = pages.select("lang", "title", "hits", F.explode(asked).alias("key"))
+    asks = asking.select("lang", "title", "hits", F.explode(asked).alias("key"))
     # Keys are hashes; a chance meeting of two is told by the distance of the titles.
     close = F.levenshtein("title", "offer.meant", 2).between(1, 2)
     met = asks.join(best, "key").where(F.expr(f"-offer.less DIV {FACTOR} >= hits") & close)
