@@ -65,6 +65,12 @@ def test_correlated_pages_match_all_pairs(spark):
     assert all(abs(got[pair] - want[pair]) < 1e-9 for pair in got)
 
 
+def test_sketches_part_unrelated_pages():
+    # Unrelated pages lie on different sides of half of the planes, with a standard deviation of 8.
+    assert alike.most_parted(0.9) < alike.SKETCH / 2 - 5 * 8
+    assert alike.most_parted(0.9) > alike.SKETCH * np.arccos(0.9) / np.pi + 25
+
+
 def test_new_versions_replace_old_ones(spark, scratch):
     def lines(**files):
         rows = [(path, value) for path, values in files.items() for value in values]

@@ -4,8 +4,9 @@ A page's curve is its hits in every hour with data, moved to mean 0 and scaled t
 length 1, so that the correlation of two pages is the product of their curves. Each
 curve is cut by random planes, and the sides on which it lies make up its
 signatures: curves that point the same way share one of them almost surely. Only
-pages that share a signature are compared, exactly. Signatures get longer with the
-number of pages, so that chance meetings grow in proportion to it.
+pages that share a signature are compared: first by a sketch, the sides of some more
+planes, and if it is close enough, exactly. Signatures get longer with the number of
+pages, so that chance meetings grow in proportion to it.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ LEAST_CORRELATION = 0.9
 LEAST_HOURS = 12
 #: The share of pairs at the least correlation that may be missed.
 MISSED = 0.005
+#: Planes of a sketch, and by how many standard deviations more of them than expected may part two pages at the least correlation.
+SKETCH, SPARE = 256, 5
 #: Pages worked on at a time.
 BLOCK = 512
 
@@ -39,6 +42,12 @@ def signature_sizes(pages: int, least: float, missed: float = MISSED) -> tuple[i
     return planes, math.ceil(math.log(missed) / math.log(1 - same_side**planes))
 
 
+def most_parted(least: float) -> int:
+    """How many planes of a sketch may part two pages that correlate by at least ``least``."""
+    parted = math.acos(least) / math.pi
+    return math.ceil(SKETCH * parted + SPARE * math.sqrt(SKETCH * parted * (1 - parted)))
+
+
 def page_curves(hourly: DataFrame, hours: DataFrame, least_hours: int = LEAST_HOURS) -> DataFrame:
     """``page, places, hits``: the hours in which each page has lines, numbered from 0, and its hits there."""
     # One row per hour.
@@ -67,26 +76,36 @@ def correlated_pages(curves: DataFrame, hours: int, least: float = LEAST_CORRELA
         planes, number = signature_sizes(curves.count(), least)
 
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            cuts = np.random.default_rng(1).standard_normal((hours, planes * number), dtype=np.float32)
+            planes_of = np.random.default_rng(1).standard_normal
+            cuts, sketch_cuts = (planes_of((hours, size), dtype=np.float32) for size in (planes * number, SKETCH))
             for batch in batches:
                 for first in range(0, len(batch), BLOCK):
                     rows = batch.slice(first, BLOCK)
                     curve = _curves(rows, hours)
                     moving = curve.any(axis=1)
-                    sides = (curve[moving].astype(np.float32) @ cuts > 0).reshape(-1, number, planes)
-                    signatures = sides @ (1 << np.arange(planes, dtype=np.int64))
+                    curve = curve[moving].astype(np.float32)
+                    signatures = (curve @ cuts > 0).reshape(-1, number, planes) @ (1 << np.arange(planes, dtype=np.int64))
+                    sketches = np.packbits(curve @ sketch_cuts > 0, axis=1).view(np.int64)
+                    lists = [pa.array(list(x), pa.list_(pa.int64())) for x in (signatures, sketches)]
                     page = rows.column("page").filter(pa.array(moving))
-                    lists = [pa.array(list(x), pa.list_(kind)) for x, kind in ((curve[moving], pa.float64()), (signatures, pa.int64()))]
-                    yield pa.RecordBatch.from_arrays([page, *lists], ["page", "curve", "signatures"])
-
-        signed = work.table(curves.mapInArrow(sign, "page string, curve array<double>, signatures array<bigint>"), "signed")
-        one, other = (signed.select(F.col("page").alias(name), F.posexplode("signatures").alias("turn", "signature")) for name in ("page_a", "page_b"))
-        pairs = one.join(other, ["turn", "signature"]).where("page_a < page_b").select("page_a", "page_b").distinct()
+                    yield pa.RecordBatch.from_arrays([page, *lists], ["page", "signatures", "sketch"])
+
+        signed = work.table(curves.mapInArrow(sign, "page string, signatures array<bigint>, sketch array<bigint>"), "signed")
+        one, other = (
+            signed.select(F.col("page").alias(f"page_{side}"), F.col("sketch").alias(side), F.posexplode("signatures").alias("turn", "signature"))
+            for side in ("a", "b")
+        )
+        parted = sum(F.bit_count(F.col("a")[i].bitwiseXOR(F.col("b")[i])) for i in range(SKETCH // 64))
+        met = one.join(other, ["turn", "signature"]).where((F.col("page_a") < F.col("page_b")) & (parted <= most_parted(least)))
+        pairs = met.select("page_a", "page_b").distinct()
+        # Hits travel as they are, without the hours that have none: whole curves would be many times larger.
         for side in ("a", "b"):
-            pairs = pairs.join(signed.select(F.col("page").alias(f"page_{side}"), F.col("curve").alias(side)), f"page_{side}")
+            pairs = pairs.join(curves.select(F.col("page").alias(f"page_{side}"), F.struct("places", "hits").alias(side)), f"page_{side}")
 
         def products(a: pa.Array, b: pa.Array) -> pa.Array:
-            return pa.array(np.einsum("ij,ij->i", *(x.flatten().to_numpy().reshape(len(x), -1) for x in (a, b))) if len(a) else [], pa.float64())
+            sides = [pa.RecordBatch.from_struct_array(x) for x in (a, b)]
+            blocks = [[_curves(side.slice(first, BLOCK), hours) for side in sides] for first in range(0, len(a), BLOCK)]
+            return pa.array(np.concatenate([np.zeros(0), *[np.einsum("ij,ij->i", *block) for block in blocks]]))
 
         r = F.arrow_udf(products, "double")("a", "b")
         return pairs.select("page_a", "page_b", r.alias("r")).where(F.col("r") >= least).checkpoint()
